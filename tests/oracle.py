@@ -30,12 +30,13 @@ def _norm(v, digits):
         return round(float(v), digits) + 0.0
     if isinstance(v, bool):
         return v
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k, digits), _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted(((_norm(k, digits), _norm(x, digits)) for k, x in v.items()),
+                            key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     return v
