@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's functions to Python workers by value, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pandas_udf(T.LongType())
 def cubed(values: pd.Series) -> pd.Series:

@@ -7,12 +7,19 @@ group has.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.columns import col
 
+# Ship this module's functions to Python workers by value, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RHYTHM_SCHEMA = ("CustomerId long, n_days long, first_invoice timestamp_ntz, "
                  "last_invoice timestamp_ntz, mean_gap_days double")
 

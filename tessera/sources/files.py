@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.columns import col
@@ -87,9 +88,24 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str],
+                                  partitions: int | None = None) -> DataFrame:
+    """Range-partition rows on the partition columns plus a row hash before a ``partitionBy``
+    write.  Each task then holds a contiguous run of partition values, so the write makes
+    about one file per value (not one per task and value), and a value holding a large share
+    of the rows is still spread over several tasks by the hash."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[col(c) for c in df.columns])
+    return df.repartitionByRange(n, *[col(c).asc_nulls_first() for c in partition_by], spread)
+
+
 def write_parquet(df: DataFrame, path: str, *, mode: str = "overwrite",
                   compression: str = "snappy", partition_by: Sequence[str] | None = None,
-                  max_records_per_file: int | None = None) -> None:
+                  max_records_per_file: int | None = None, cluster: bool = True) -> None:
+    """Parquet.  With ``partition_by`` one folder per value; ``cluster`` first groups rows of a
+    value into few tasks (see :func:`cluster_for_partitioned_write`)."""
+    if partition_by and cluster:
+        df = cluster_for_partitioned_write(df, partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
