@@ -143,12 +143,12 @@ def cube_lookup(cube: DataFrame, factors: Sequence[str], levels: Mapping[str, ob
 
 
 def _long_form(df: DataFrame, factors: Sequence[str], target: str | None) -> DataFrame:
-    """One row per (input row, factor): ``factor``, ``level`` and the measure."""
-    keep = [col(f).cast("string").alias(f) for f in factors]
-    if target is not None:
-        keep.append(col(target).alias(TARGET))
-    ids = [TARGET] if target is not None else []
-    return df.select(*keep).unpivot(ids, list(factors), "factor", "level")
+    """One row per (input row, factor): ``factor`` (the column name), ``level`` and the
+    measure, generated inline from each row (no shuffle)."""
+    extra = [col(target).alias(TARGET)] if target is not None else []
+    entries = [F.struct(F.lit(f).alias("factor"), col(f).cast("string").alias("level"), *extra)
+               for f in factors]
+    return df.select(F.inline(F.array(*entries)))
 
 
 def level_stats(df: DataFrame, factors: Sequence[str], target: str, *, ddof: int = 0) -> DataFrame:
