@@ -188,8 +188,10 @@ def invoice_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int = 1
                                 f"{base}/lines")
     right = tables.save_bucketed(totals, unique_name("customer_totals"), "CustomerId", buckets,
                                  f"{base}/totals")
-    return left.join(right, "CustomerId").select("InvoiceNo", "StockCode", "CustomerId",
-                                                 "customer_lines")
+    # A sort-merge join over equally bucketed, sorted tables reads bucket i of both sides in
+    # one task: neither side is shuffled or broadcast.
+    return left.join(right.hint("merge"), "CustomerId").select(
+        "InvoiceNo", "StockCode", "CustomerId", "customer_lines")
 
 
 INVOICE_BUCKETED_JOIN_SQL = """
