@@ -22,6 +22,19 @@ from tessera.functions.stats import finish_any, moment_columns
 TARGET = "__target"
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    A cube copies every row 2^k times before its partial aggregate; when the input arrives in
+    very few splits (one large Parquet row group, a gzip file) that work would run in as many
+    tasks.  Wide inputs are left alone, so large scans pay nothing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _bit(i: int, k: int) -> int:
     """grouping_id bit of the i-th of k grouping columns (the first is the most significant)."""
     return 1 << (k - 1 - i)
@@ -80,7 +93,7 @@ def cube_stats(df: DataFrame, factors: Sequence[str], target: str, *, ddof: int
     2^k before the partial aggregate, so keep k small or use :func:`grouping_sets_stats`.
     """
     k = len(factors)
-    grouped = df.cube(*cols(factors)).agg(
+    grouped = spread_narrow_input(df).cube(*cols(factors)).agg(
         F.grouping_id().cast("long").alias("grouping_id"), *moment_columns(df, target))
     fin = finish_any(df, target)
     gid = F.col("grouping_id")

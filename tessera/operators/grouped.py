@@ -1,18 +1,21 @@
-"""Per-group user functions (``applyInPandas``) fed with pre-aggregated rows.
+"""Per-customer user functions fed with pre-aggregated rows.
 
-Lines are first reduced with built-in aggregates to one row per (group, calendar day), so a
-group handed to Python holds at most one row per day of its history, however many lines the
-group has.
+Lines are first reduced with built-in aggregates to one row per (customer, calendar day); a
+customer handed to Python is one list of at most one entry per day of its history, however
+many lines it has, and a vectorized UDF processes whole Arrow batches of customers.
 """
 
 from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from tessera.columns import col
 
@@ -20,21 +23,22 @@ from tessera.columns import col
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RHYTHM_SCHEMA = ("CustomerId long, n_days long, first_invoice timestamp_ntz, "
-                 "last_invoice timestamp_ntz, mean_gap_days double")
+RHYTHM_TYPE = T.StructType([T.StructField("n_days", T.LongType()),
+                            T.StructField("mean_gap_days", T.DoubleType())])
 
 
-def purchase_rhythm(days: pd.DataFrame) -> pd.DataFrame:
-    """One customer's days -> distinct days, first and last purchase, mean gap in days."""
-    n_days = int(days["day"].nunique())
-    span = (pd.Timestamp(days["day"].max()) - pd.Timestamp(days["day"].min())).days
-    return pd.DataFrame({
-        "CustomerId": [days["CustomerId"].iloc[0]],
-        "n_days": [n_days],
-        "first_invoice": [days["first_ts"].min()],
-        "last_invoice": [days["last_ts"].max()],
-        "mean_gap_days": [span / (n_days - 1) if n_days > 1 else None],
-    })
+@pandas_udf(RHYTHM_TYPE)
+def purchase_rhythm(days: pd.Series) -> pd.DataFrame:
+    """Per customer, from the list of its purchase days: the number of distinct days and the
+    mean gap between them in days (NULL for a single day).  One call per Arrow batch."""
+    n_days, gaps = [], []
+    for values in days:
+        distinct = np.unique(np.asarray(values, dtype="datetime64[D]"))
+        n = len(distinct)
+        n_days.append(n)
+        gaps.append((distinct[-1] - distinct[0]).astype("int64") / (n - 1) if n > 1 else None)
+    return pd.DataFrame({"n_days": pd.array(n_days, dtype="Int64"),
+                         "mean_gap_days": pd.array(gaps, dtype="Float64")})
 
 
 def customer_activity(lines: DataFrame, *, customer: str = "CustomerId",
@@ -42,8 +46,9 @@ def customer_activity(lines: DataFrame, *, customer: str = "CustomerId",
     """Per customer: distinct invoices, distinct days, first and last invoice time and mean
     gap between purchase days.  Lines without a customer are left out; repeats change nothing.
 
-    Distinct invoices are counted with a two-step aggregate (by customer and invoice, then by
-    customer); the rhythm is computed by :func:`purchase_rhythm` over the customer's days.
+    Lines are reduced to one row per (customer, day) and per (customer, invoice) with
+    map-side aggregates; each customer's days then reach :func:`purchase_rhythm` together as
+    one list, whose length is bounded by the calendar span, not by the customer's lines.
     """
     known = lines.where(col(customer).isNotNull()).select(
         col(customer).alias("CustomerId"), col(invoice).alias("__inv"), col(ts).alias("__ts"))
@@ -51,6 +56,10 @@ def customer_activity(lines: DataFrame, *, customer: str = "CustomerId",
                 .groupBy("CustomerId").agg(F.count("*").alias("n_invoices")))
     days = known.groupBy("CustomerId", F.to_date("__ts").alias("day")).agg(
         F.min("__ts").alias("first_ts"), F.max("__ts").alias("last_ts"))
-    rhythm = days.groupBy("CustomerId").applyInPandas(purchase_rhythm, RHYTHM_SCHEMA)
+    per_customer = days.groupBy("CustomerId").agg(
+        F.collect_list("day").alias("days"), F.min("first_ts").alias("first_invoice"),
+        F.max("last_ts").alias("last_invoice"))
+    rhythm = per_customer.withColumn("__r", purchase_rhythm("days"))
     return rhythm.join(invoices, "CustomerId").select(
-        "CustomerId", "n_invoices", "n_days", "first_invoice", "last_invoice", "mean_gap_days")
+        "CustomerId", "n_invoices", F.col("__r.n_days").alias("n_days"), "first_invoice",
+        "last_invoice", F.col("__r.mean_gap_days").alias("mean_gap_days"))
