@@ -262,3 +262,93 @@ def invoice_sorted_within_partitions(spark: SparkSession, tables_dir: str) -> Da
         lines(spark, tables_dir), path,
         [F.col("CustomerId").asc_nulls_first(), F.col("InvoiceDate").asc()])
     return spark.read.schema(INVOICE_LINES).parquet(path)
+
+
+TIER_BOUNDS = (("wholesale", 100), ("regular", 10))
+
+
+def invoice_spend_by_customer_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per country and customer tier.  Customers are tiered by their number of distinct
+    invoices (wholesale at 100 or more, regular at 10 or more, else occasional; lines without a
+    customer are guest).  Two large inputs, the lines and the per-customer statistics, are
+    joined on CustomerId (adaptive execution broadcasts the statistics when they are small and
+    splits a hot customer's partition otherwise), then aggregated."""
+    df = lines(spark, tables_dir)
+    per_customer = (df.where(F.col("CustomerId").isNotNull())
+                    .select("CustomerId", "InvoiceNo").distinct()
+                    .groupBy("CustomerId").agg(F.count("*").alias("n_invoices")))
+    tier = F.lit("occasional")
+    for name, bound in reversed(TIER_BOUNDS):
+        tier = F.when(F.col("n_invoices") >= bound, F.lit(name)).otherwise(tier)
+    tiers = per_customer.select("CustomerId", tier.alias("tier"))
+    joined = df.join(tiers, "CustomerId", "left").withColumn(
+        "tier", F.coalesce(F.col("tier"), F.lit("guest")))
+    return joined.groupBy("Country", "tier").agg(
+        F.count("*").alias("n_lines"),
+        F.countDistinct("CustomerId").alias("n_customers"),
+        to_money(F.sum(line_cost())).alias("total_cost"))
+
+
+INVOICE_SPEND_BY_CUSTOMER_TIER_SQL = """
+WITH c AS (SELECT CustomerId, COUNT(DISTINCT InvoiceNo) AS k FROM invoice_lines
+           WHERE CustomerId IS NOT NULL GROUP BY CustomerId)
+SELECT l.Country,
+       CASE WHEN l.CustomerId IS NULL THEN 'guest' WHEN c.k >= 100 THEN 'wholesale'
+            WHEN c.k >= 10 THEN 'regular' ELSE 'occasional' END AS tier,
+       COUNT(*) AS n_lines, COUNT(DISTINCT l.CustomerId) AS n_customers,
+       CAST(SUM(CAST(l.UnitPrice AS DECIMAL(18,2)) * l.Quantity) AS DOUBLE) AS total_cost
+FROM invoice_lines l LEFT JOIN c ON l.CustomerId = c.CustomerId
+GROUP BY 1, 2
+"""
+
+LINE_KIND_EXPRS = [
+    "InvoiceNo",
+    "StockCode",
+    "concat(InvoiceNo, '/', StockCode) AS line_key",
+    "CASE WHEN startswith(InvoiceNo, 'C') THEN 'cancellation' "
+    "WHEN startswith(InvoiceNo, 'A') THEN 'adjustment' ELSE 'sale' END AS kind",
+    "concat(StockCode, ' ', Description) AS label",
+    "CAST(CAST(UnitPrice AS DECIMAL(18,2)) * Quantity AS DOUBLE) AS cost",
+]
+
+
+def invoice_line_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line with a text key, its kind (sale, cancellation or adjustment, from the invoice
+    prefix), a label (NULL when the description is NULL: concat propagates NULL) and its exact
+    cost, all as SQL expressions evaluated in generated code."""
+    return lines(spark, tables_dir).selectExpr(*LINE_KIND_EXPRS)
+
+
+INVOICE_LINE_KINDS_SQL = """
+SELECT InvoiceNo, StockCode, InvoiceNo || '/' || StockCode AS line_key,
+       CASE WHEN starts_with(InvoiceNo, 'C') THEN 'cancellation'
+            WHEN starts_with(InvoiceNo, 'A') THEN 'adjustment' ELSE 'sale' END AS kind,
+       StockCode || ' ' || Description AS label,
+       CAST(CAST(UnitPrice AS DECIMAL(18,2)) * Quantity AS DOUBLE) AS cost
+FROM invoice_lines
+"""
+
+
+def invoice_normalized_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line mapped to a cleaned record: description trimmed and upper-cased, country
+    without trailing spaces, and the line's exact cost; sales only (cancellations, adjustments
+    and zero prices left out).  A record filter and a record map, both as column expressions."""
+    df = lines(spark, tables_dir)
+    sale = (~F.col("InvoiceNo").startswith("C")) & (~F.col("InvoiceNo").startswith("A")) \
+        & (F.col("UnitPrice") > 0) & (F.col("Quantity") > 0)
+    return df.where(sale).select(
+        "InvoiceNo", "StockCode",
+        F.upper(F.trim(F.col("Description"))).alias("Description"),
+        "Quantity", "InvoiceDate", "UnitPrice", "CustomerId",
+        F.rtrim(F.col("Country")).alias("Country"),
+        to_money(line_cost()).alias("cost"))
+
+
+INVOICE_NORMALIZED_LINES_SQL = """
+SELECT InvoiceNo, StockCode, upper(trim(Description)) AS Description, Quantity, InvoiceDate,
+       UnitPrice, CustomerId, rtrim(Country) AS Country,
+       CAST(CAST(UnitPrice AS DECIMAL(18,2)) * Quantity AS DOUBLE) AS cost
+FROM invoice_lines
+WHERE NOT starts_with(InvoiceNo, 'C') AND NOT starts_with(InvoiceNo, 'A')
+  AND UnitPrice > 0 AND Quantity > 0
+"""
