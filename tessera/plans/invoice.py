@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.columns import col
 from tessera.functions.money import line_cost, to_money
 from tessera.operators.custom import observed_write, salted_aggregate
 from tessera.operators.grouped import customer_activity

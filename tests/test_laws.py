@@ -1,7 +1,6 @@
 """Queries without a fixed answer, checked by their laws on the real tables."""
 
 import math
-import os
 
 from pyspark.sql import functions as F
 

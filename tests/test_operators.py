@@ -2,11 +2,9 @@
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.columns import col
 from tessera.operators import factors as fx
 from tessera.operators.custom import lookup_array, salted_aggregate, two_level_moments
 from tessera.operators.features import weekday_pipeline

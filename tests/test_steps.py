@@ -201,3 +201,14 @@ def test_top_destinations_sql_and_frames_agree(spark, sf001):
     text = route.TOP_DESTINATIONS_TEXT.format(view="routes_for_parity", n=5)
     via_sql = spark.sql(text, args={"year": 2015})
     assert via_sql.collect() == route.top_destinations(df, 2015, 5).collect()
+
+
+def test_small_dimension_is_broadcast_only_when_proven_small(spark, sf001):
+    from tessera.operators.joins import broadcast_if_small, small_enough
+    statuses = read_table(spark, sf001, "spark_statuses")
+    assert small_enough(statuses, 6) and not small_enough(statuses, 5)
+    people = read_table(spark, sf001, "people")
+    hinted = people.crossJoin(broadcast_if_small(statuses, 10))
+    assert "BroadcastNestedLoopJoin" in plan_of(hinted)
+    plain = people.join(broadcast_if_small(read_table(spark, sf001, "people"), 10), "id")
+    assert "ResolvedHint (strategy=broadcast)" not in plain._jdf.queryExecution().optimizedPlan().toString()
