@@ -42,7 +42,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, *,
     reread = read_csv(spark, f"{out}/cube", schema=CUBE_SCHEMA)
     result = mean_of_means_from_cube(reread)
     write_csv(result, f"{out}/mean_of_means", mode=mode, partition_by=["factor"],
-              sort_by=cols(["level"]))
+              single_file=True, sort_by=cols(["level"]))
     return result
 
 

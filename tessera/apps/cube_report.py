@@ -44,7 +44,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, *,
     try:
         write_report(cube, f"{out}/cube", mode, sort_by=cols(SHORT))
         write_csv(marginals_of(cube), f"{out}/marginals", mode=mode, partition_by=["factor"],
-                  sort_by=cols(["level"]))
+                  single_file=True, sort_by=cols(["level"]))
     finally:
         cube.unpersist()
     return cube

@@ -18,7 +18,7 @@ def run(spark: SparkSession, input_path: str, output_path: str, *,
     result = fx.marginal_means(read_records(spark, input_path), FACTORS, TARGET)
     # partitionBy escapes level text, so a name such as "race/ethnicity" stays one folder.
     write_csv(result, f"{output_path.rstrip('/')}/by_factor", mode=mode, partition_by=["factor"],
-              sort_by=cols(["level"]))
+              single_file=True, sort_by=cols(["level"]))
     return result
 
 

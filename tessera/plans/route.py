@@ -172,7 +172,10 @@ def route_view_scopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     perm, temp, glob = (spark.table(names[k]) for k in ("permanent", "temporary", "global"))
     require_same_rows(perm, temp, "permanent and temporary view")
     require_same_rows(perm, glob, "permanent and global view")
-    spark.sql("SHOW VIEWS").collect()
+    listed = tables.listed_views(spark)
+    missing = [n for n in names.values() if n not in listed]
+    if missing:
+        raise AssertionError(f"views not listed: {missing}")
     tables.drop_views(spark, names)
     return spark.table(base).where(F.col("DEST_COUNTRY_NAME") == F.col("ORIGIN_COUNTRY_NAME"))
 

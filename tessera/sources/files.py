@@ -41,11 +41,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", single_file: bool = False,
               sort_by: Sequence[Column] | None = None,
               partition_by: Sequence[str] | None = None) -> None:
-    """Headed CSV.  ``single_file`` funnels the rows through one task: for bounded reports only.
+    """Headed CSV.  ``single_file`` funnels the rows through one task (one file, or one file
+    per ``partition_by`` folder): for bounded reports only.
 
     ``sort_by`` orders the single file (or each file) without a global sort.
     """
-    out = df.repartition(1) if single_file else df
+    if single_file:
+        out = df.repartition(*[col(c) for c in partition_by]) if partition_by else df.repartition(1)
+    else:
+        out = df
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode(mode).options(**CSV_OPTIONS)

@@ -212,3 +212,25 @@ def test_small_dimension_is_broadcast_only_when_proven_small(spark, sf001):
     assert "BroadcastNestedLoopJoin" in plan_of(hinted)
     plain = people.join(broadcast_if_small(read_table(spark, sf001, "people"), 10), "id")
     assert "ResolvedHint (strategy=broadcast)" not in plain._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_report_file_per_factor(spark, sf0001):
+    from tessera.apps import marginal_reports
+    out = fresh("marginals")
+    marginal_reports.run(spark, os.path.join(sf0001, "exam_scores.parquet"), out)
+    folders = sorted(os.listdir(os.path.join(out, "by_factor")))
+    folders = [f for f in folders if f.startswith("factor=")]
+    assert len(folders) == 5
+    for f in folders:
+        assert len(data_files(os.path.join(out, "by_factor", f), ".csv")) == 1
+
+
+def test_partitioned_table_lists_partitions(spark, sf0001):
+    name = unique_name("flights_by_dest")
+    df = read_table(spark, sf0001, "route_counts").select(
+        "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "count")
+    tables.create_table_as(spark, name, df, partition_by=["DEST_COUNTRY_NAME"])
+    parts = tables.partition_values(spark, name).collect()
+    assert len(parts) == df.select("DEST_COUNTRY_NAME").distinct().count()
+    columns = [r[0] for r in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    assert columns[:3] == ["ORIGIN_COUNTRY_NAME", "count", "DEST_COUNTRY_NAME"]
