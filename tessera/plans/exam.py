@@ -307,3 +307,40 @@ def exam_table_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     rest = df.where(~completed)
     tables.insert_by_name(spark, name, rest.select(*cols(reversed(rest.columns))))
     return spark.table(name)
+
+
+SCORE_PAIRS = [("math_score", "reading_score"), ("math_score", "writing_score"),
+               ("reading_score", "writing_score")]
+
+
+def exam_score_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of each pair of score columns for every level of every factor, over
+    rows where both scores are present (NULL when fewer than two such rows or no spread).
+    One pass: rows are expanded once per factor and the correlation aggregates merge
+    partial moments."""
+    df = exams(spark, tables_dir)
+    entries = [F.struct(F.lit(f).alias("factor"), col(f).cast("string").alias("level"),
+                        *[col(s) for s in SCORES]) for f in FACTORS]
+    long = df.select(F.inline(F.array(*entries)))
+    aggs = []
+    for a, b in SCORE_PAIRS:
+        both = col(a).isNotNull() & col(b).isNotNull()
+        aggs.append(F.count_if(both).alias(f"n_{a}_{b}"))
+        aggs.append(F.corr(col(a).cast("double"), col(b).cast("double")).alias(f"r_{a}_{b}"))
+    grouped = long.groupBy("factor", "level").agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(a).alias("score_a"), F.lit(b).alias("score_b"),
+                              F.col(f"n_{a}_{b}").cast("long").alias("n"),
+                              F.col(f"r_{a}_{b}").alias("correlation"))
+                     for a, b in SCORE_PAIRS])
+    return grouped.select("factor", "level", F.inline(rows))
+
+
+SCORES_LONG_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS factor, {f} AS level, math_score, reading_score, writing_score "
+    f"FROM exam_scores" for f in FACTORS)
+
+EXAM_SCORE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT factor, level, '{a}' AS score_a, '{b}' AS score_b, "
+    f"COUNT(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+    f"corr({a}, {b}) AS correlation FROM ({SCORES_LONG_SQL}) GROUP BY factor, level"
+    for a, b in SCORE_PAIRS)

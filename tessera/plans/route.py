@@ -327,3 +327,25 @@ def external_route_table(spark: SparkSession, folder: str) -> DataFrame:
     again = unique_name("flights_external")
     return tables.create_external_table(spark, again, EXTERNAL_SCHEMA, folder, fmt="csv",
                                         options=options)
+
+
+def route_domestic_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per carrier and year: all flights, flights on domestic routes (destination equal to
+    origin, both present) and the domestic share of the carrier's year."""
+    df = routes(spark, tables_dir)
+    domestic = F.col("DEST_COUNTRY_NAME") == F.col("ORIGIN_COUNTRY_NAME")
+    out = df.groupBy("carrier", "year").agg(
+        F.sum("count").alias("total_count"),
+        F.coalesce(F.sum(F.when(domestic, F.col("count"))), F.lit(0)).cast("long")
+        .alias("domestic_count"))
+    return out.withColumn("domestic_share", F.col("domestic_count") / F.col("total_count"))
+
+
+ROUTE_DOMESTIC_SHARE_SQL = """
+SELECT carrier, year, SUM(count) AS total_count,
+       COALESCE(SUM(count) FILTER (WHERE DEST_COUNTRY_NAME = ORIGIN_COUNTRY_NAME), 0)
+         AS domestic_count,
+       COALESCE(SUM(count) FILTER (WHERE DEST_COUNTRY_NAME = ORIGIN_COUNTRY_NAME), 0)
+         / SUM(count) AS domestic_share
+FROM route_counts GROUP BY carrier, year
+"""

@@ -26,6 +26,7 @@ CASES = [
     (exam.exam_cell_stats_join_back, exam.EXAM_CELL_STATS_JOIN_BACK_SQL),
     (exam.exam_score_cubed_udf, exam.EXAM_SCORE_CUBED_UDF_SQL),
     (exam.exam_score_pivot, exam.EXAM_SCORE_PIVOT_SQL),
+    (exam.exam_score_correlations, exam.EXAM_SCORE_CORRELATIONS_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ CASES = [
     (route.route_first_rows, route.ROUTE_FIRST_ROWS_SQL),
     (route.route_global_totals, route.ROUTE_GLOBAL_TOTALS_SQL),
     (route.route_union_new_rows, route.ROUTE_UNION_NEW_ROWS_SQL),
+    (route.route_domestic_share, route.ROUTE_DOMESTIC_SHARE_SQL),
     (route.route_table_partitioned, route.ROUTE_SQL_OVER_VIEW_SQL),
     (people.people_programs_inner, people.PEOPLE_PROGRAMS_INNER_SQL),
     (people.people_programs_full_outer, people.PEOPLE_PROGRAMS_FULL_OUTER_SQL),
