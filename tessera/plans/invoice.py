@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -351,3 +351,43 @@ FROM invoice_lines
 WHERE NOT starts_with(InvoiceNo, 'C') AND NOT starts_with(InvoiceNo, 'A')
   AND UnitPrice > 0 AND Quantity > 0
 """
+
+
+def invoice_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: lines delivered, lines whose invoice day is earlier than the delivery
+    day (late lines), and the largest delay in days."""
+    df = lines(spark, tables_dir)
+    delay = F.datediff(F.col("batch_date"), F.to_date("InvoiceDate"))
+    return df.groupBy("batch_date").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(delay > 0).cast("long").alias("n_late"),
+        F.max(delay).cast("int").alias("max_delay_days"))
+
+
+INVOICE_LATE_ARRIVALS_SQL = """
+SELECT batch_date, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE batch_date > CAST(InvoiceDate AS DATE)) AS n_late,
+       CAST(MAX(batch_date - CAST(InvoiceDate AS DATE)) AS INTEGER) AS max_delay_days
+FROM invoice_lines GROUP BY batch_date
+"""
+
+
+def invoice_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery day: lines that an earlier daily file already delivered (every column but
+    batch_date equal, NULLs equal).  Lines are first counted per (content, delivery day); the
+    earliest day of each content is then a window over its few delivery days."""
+    df = lines(spark, tables_dir)
+    content = [f.name for f in INVOICE_LINES.fields if f.name != "batch_date"]
+    per_file = df.groupBy(*content, "batch_date").agg(F.count("*").alias("__n"))
+    first = F.min("batch_date").over(Window.partitionBy(*content))
+    later = per_file.withColumn("__first", first).where(F.col("batch_date") > F.col("__first"))
+    return later.groupBy("batch_date").agg(F.sum("__n").cast("long").alias("n_redelivered"))
+
+
+INVOICE_REDELIVERIES_SQL = """
+WITH c AS (
+  SELECT *, MIN(batch_date) OVER (PARTITION BY InvoiceNo, StockCode, Description, Quantity,
+         InvoiceDate, UnitPrice, CustomerId, Country) AS first_day
+  FROM invoice_lines)
+SELECT batch_date, COUNT(*) AS n_redelivered FROM c WHERE batch_date > first_day GROUP BY batch_date
+"""
