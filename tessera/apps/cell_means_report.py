@@ -35,7 +35,7 @@ def mean_of_means_from_cube(cube: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, *,
-        mode: str = "overwrite") -> DataFrame:
+        mode: str = "errorifexists") -> DataFrame:
     out = output_path.rstrip("/")
     write_report(cube_report(read_records(spark, input_path)), f"{out}/cube", mode,
                  sort_by=cols(SHORT))

@@ -36,8 +36,8 @@ def parse_args(argv, description: str) -> argparse.Namespace:
     parser = argparse.ArgumentParser(description=description)
     parser.add_argument("--input", required=True, help="exam records (CSV with header, or Parquet)")
     parser.add_argument("--output", required=True, help="output folder")
-    parser.add_argument("--mode", default="overwrite", choices=["overwrite", "errorifexists"],
-                        help="replace earlier output, or fail when it exists")
+    parser.add_argument("--mode", default="errorifexists", choices=["overwrite", "errorifexists"],
+                        help="fail when the output exists (default), or replace it")
     return parser.parse_args(argv)
 
 

@@ -38,7 +38,7 @@ def marginals_of(cube: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, *,
-        mode: str = "overwrite") -> DataFrame:
+        mode: str = "errorifexists") -> DataFrame:
     out = output_path.rstrip("/")
     cube = cube_report(read_records(spark, input_path)).persist()
     try:

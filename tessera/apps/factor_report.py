@@ -25,7 +25,7 @@ def level_stats_from_cube(records: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, *,
-        mode: str = "overwrite") -> dict[str, DataFrame]:
+        mode: str = "errorifexists") -> dict[str, DataFrame]:
     out = output_path.rstrip("/")
     records = read_records(spark, input_path)
 

@@ -14,7 +14,7 @@ from tessera.sources.files import write_csv
 
 
 def run(spark: SparkSession, input_path: str, output_path: str, *,
-        mode: str = "overwrite") -> DataFrame:
+        mode: str = "errorifexists") -> DataFrame:
     result = fx.marginal_means(read_records(spark, input_path), FACTORS, TARGET)
     # partitionBy escapes level text, so a name such as "race/ethnicity" stays one folder.
     write_csv(result, f"{output_path.rstrip('/')}/by_factor", mode=mode, partition_by=["factor"],

@@ -49,7 +49,7 @@ def salted_aggregate(df: DataFrame, key: str, aggs: dict, *, salts: int = 32,
 
 
 def observed_write(df: DataFrame, path: str, metrics: dict, *, name: str = "quality",
-                   fmt: str = "parquet", mode: str = "overwrite") -> dict:
+                   fmt: str = "parquet", mode: str = "errorifexists") -> dict:
     """Write ``df`` and gather ``metrics`` (name -> aggregate Column) during the same job.
 
     The counters are evaluated as the rows stream into the writer, once per row, and are

@@ -36,7 +36,7 @@ def exams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exam_factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cell report of the factor-statistics application (profile, cells, levels, reconcile)."""
     out = factor_report.run(spark, table_path(tables_dir, "exam_scores"),
-                            scratch_path(spark, "factor-report"))
+                            scratch_path(spark, "factor-report"), mode="overwrite")
     return out["cells"]
 
 
@@ -203,7 +203,7 @@ SELECT factor, level, COUNT(m) AS n_cells, AVG(m) AS mean_of_means FROM long GRO
 
 def exam_marginal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marginal_reports.run(spark, table_path(tables_dir, "exam_scores"),
-                                scratch_path(spark, "marginal-reports"))
+                                scratch_path(spark, "marginal-reports"), mode="overwrite")
 
 
 def exam_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def exam_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exam_orc_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "exam-orc")
-    exams(spark, tables_dir).write.mode("overwrite").orc(path)
+    exams(spark, tables_dir).write.orc(path)
     return spark.read.orc(path)
 
 

@@ -1,7 +1,8 @@
 """File sources and sinks: CSV, JSON Lines, Parquet, ORC and file layouts.
 
 CSV options are chosen for exact round trips: RFC-4180 quote escaping, no whitespace trimming,
-NULL as an empty field and the empty string as ``""``.
+NULL as an empty field and the empty string as ``""``.  Writers fail when the target exists
+unless the caller asks for another save mode.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(table_path(base_dir, name))
 
 
-def write_csv(df: DataFrame, path: str, *, mode: str = "overwrite", single_file: bool = False,
+def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", single_file: bool = False,
               sort_by: Sequence[Column] | None = None,
               partition_by: Sequence[str] | None = None) -> None:
     """Headed CSV.  ``single_file`` funnels the rows through one task (one file, or one file
@@ -75,7 +76,7 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.withColumns({name: col(name).cast(t) for name, t in types.items()})
 
 
-def write_json(df: DataFrame, path: str, *, mode: str = "overwrite",
+def write_json(df: DataFrame, path: str, *, mode: str = "errorifexists",
                partition_by: Sequence[str] | None = None) -> None:
     """JSON Lines; NULL fields are omitted."""
     writer = df.write.mode(mode)
@@ -103,7 +104,7 @@ def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str],
     return df.repartitionByRange(n, *[col(c).asc_nulls_first() for c in partition_by], spread)
 
 
-def write_parquet(df: DataFrame, path: str, *, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, *, mode: str = "errorifexists",
                   compression: str = "snappy", partition_by: Sequence[str] | None = None,
                   max_records_per_file: int | None = None, cluster: bool = True) -> None:
     """Parquet.  With ``partition_by`` one folder per value; ``cluster`` first groups rows of a
@@ -118,7 +119,7 @@ def write_parquet(df: DataFrame, path: str, *, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def write_orc(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
+def write_orc(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     df.write.mode(mode).orc(path)
 
 
@@ -131,7 +132,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_sorted_within_partitions(df: DataFrame, path: str, sort_by: Sequence[Column], *,
-                                   mode: str = "overwrite") -> None:
+                                   mode: str = "errorifexists") -> None:
     """Each written file is sorted by ``sort_by``; no global sort, no shuffle."""
     df.sortWithinPartitions(*sort_by).write.mode(mode).parquet(path)
 

@@ -32,6 +32,7 @@ def spend_stream_query(spark: SparkSession, source_dir: str, schema: T.StructTyp
     running = windowed_spend(stream, duration=duration)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
+        # The table is this query's own output: each batch replaces it with the new result.
         (batch.write.mode("overwrite").option("path", table_path).format("parquet")
          .saveAsTable(table))
 

@@ -65,7 +65,7 @@ def test_single_headed_csv_and_overwrite(spark, sf0001):
     out = os.path.join(fresh("csv"), "t")
     df = read_table(spark, sf0001, "exam_scores")
     write_csv(df, out, single_file=True)
-    write_csv(df, out, single_file=True)
+    write_csv(df, out, single_file=True, mode="overwrite")
     files = data_files(out, ".csv")
     assert len(files) == 1
     with open(files[0]) as fh:
