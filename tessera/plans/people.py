@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.custom import lookup_array
 from tessera.operators.joins import (array_membership_join, broadcast_if_small, cartesian,
-                                     join_as_pairs, join_dropping_copy, join_on, natural_join)
-from tessera.operators.relational import require_same_rows
+                                     join_as_pairs, join_on)
 from tessera.session import unique_name
 from tessera.sources.files import read_table
 
@@ -136,17 +135,22 @@ FROM people p JOIN spark_statuses s ON list_contains(p.spark_status, s.id)
 """
 
 
-def people_programs_using_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join on the shared name ``graduate_program``; the natural join and the expression join
-    with the copy dropped give the same rows."""
+def using_key_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Members and programs renamed so that ``graduate_program`` is their only shared name."""
     p = people(spark, tables_dir).withColumnRenamed("id", "person_id").drop("spark_status")
     g = programs(spark, tables_dir).withColumnRenamed("id", "graduate_program")
-    cols = ["graduate_program", "person_id", "name", "degree", "department", "school"]
-    using = p.join(g, "graduate_program").select(*cols)
-    require_same_rows(using, natural_join(p, g).select(*cols), "natural join")
-    require_same_rows(using, join_dropping_copy(p, g, "graduate_program").select(*cols),
-                      "expression join")
-    return using
+    return p, g
+
+
+USING_KEY_COLUMNS = ["graduate_program", "person_id", "name", "degree", "department", "school"]
+
+
+def people_programs_using_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join on the shared name ``graduate_program``, keeping one copy of the key.  The natural
+    join and the expression join with the copy dropped (``operators.joins.natural_join`` and
+    ``join_dropping_copy``) give the same rows."""
+    p, g = using_key_inputs(spark, tables_dir)
+    return p.join(g, "graduate_program").select(*USING_KEY_COLUMNS)
 
 
 PEOPLE_PROGRAMS_USING_KEY_SQL = """

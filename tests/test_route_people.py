@@ -39,3 +39,13 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_matches(query(spark, odd), odd, sql)
+
+
+def test_three_ways_to_resolve_the_key_clash_agree(spark, odd):
+    from tessera.operators.joins import join_dropping_copy, natural_join
+    from tessera.operators.relational import same_rows
+    p, g = people.using_key_inputs(spark, odd)
+    cols = people.USING_KEY_COLUMNS
+    using = people.people_programs_using_key(spark, odd)
+    assert same_rows(using, natural_join(p, g).select(*cols))
+    assert same_rows(using, join_dropping_copy(p, g, "graduate_program").select(*cols))
