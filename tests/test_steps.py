@@ -234,3 +234,12 @@ def test_partitioned_table_lists_partitions(spark, sf0001):
     assert len(parts) == df.select("DEST_COUNTRY_NAME").distinct().count()
     columns = [r[0] for r in spark.sql(f"DESCRIBE TABLE {name}").collect()]
     assert columns[:3] == ["ORIGIN_COUNTRY_NAME", "count", "DEST_COUNTRY_NAME"]
+
+
+def test_positions_scan_and_shuffle_the_input_once(spark, sf001):
+    from tessera.operators.windows import positions
+    df = read_table(spark, sf001, "exam_scores")
+    out = positions(df, [F.col("math_score").asc_nulls_last()], ["gender"], name="pos")
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
