@@ -374,14 +374,14 @@ FROM invoice_lines GROUP BY batch_date
 
 def invoice_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery day: lines that an earlier daily file already delivered (every column but
-    batch_date equal, NULLs equal).  Lines are first counted per (content, delivery day); the
-    earliest day of each content is then a window over its few delivery days."""
+    batch_date equal, NULLs equal).  The earliest delivery of each line is a window over the
+    line's copies (a handful of rows per window group), then later copies are counted per day."""
     df = lines(spark, tables_dir)
     content = [f.name for f in INVOICE_LINES.fields if f.name != "batch_date"]
-    per_file = df.groupBy(*content, "batch_date").agg(F.count("*").alias("__n"))
     first = F.min("batch_date").over(Window.partitionBy(*content))
-    later = per_file.withColumn("__first", first).where(F.col("batch_date") > F.col("__first"))
-    return later.groupBy("batch_date").agg(F.sum("__n").cast("long").alias("n_redelivered"))
+    later = df.select("batch_date", first.alias("__first")).where(
+        F.col("batch_date") > F.col("__first"))
+    return later.groupBy("batch_date").agg(F.count("*").alias("n_redelivered"))
 
 
 INVOICE_REDELIVERIES_SQL = """
