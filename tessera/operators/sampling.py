@@ -38,15 +38,18 @@ def label_random_split(df: DataFrame, weights: Sequence[float], seed: int, *,
     total = float(sum(weights))
     if total <= 0 or any(w < 0 for w in weights):
         raise ValueError("weights must be non-negative with a positive sum")
-    u = F.rand(seed)
-    bound = 0.0
+    # One draw per row, kept in a column: every comparison below reads the same value.
+    drawn = df.withColumn("__u", F.rand(seed))
+    u = F.col("__u")
     label = F.lit(len(weights) - 1)
-    cases = None
-    for i, w in enumerate(weights[:-1]):
+    bound = 0.0
+    cumulative = []
+    for w in weights[:-1]:
         bound += w / total
-        cases = F.when(u < bound, F.lit(i)) if cases is None else cases.when(u < bound, F.lit(i))
-    label = cases.otherwise(F.lit(len(weights) - 1)) if cases is not None else label
-    return df.withColumn(name, label.cast("int"))
+        cumulative.append(bound)
+    for i in reversed(range(len(cumulative))):
+        label = F.when(u < cumulative[i], F.lit(i)).otherwise(label)
+    return drawn.withColumn(name, label.cast("int")).drop("__u")
 
 
 def stratified_sample(df: DataFrame, key: str, fractions: dict, seed: int) -> DataFrame:

@@ -185,3 +185,14 @@ def test_reconcile_counts(spark):
                               "a string, b string, m double")
     r = one(fx.reconcile(a, b, round_cols=("m",), digits=6))
     assert (r["n_left"], r["n_right"], r["n_common"]) == (2, 3, 1)
+
+
+def test_three_way_split_follows_weights(spark):
+    from tessera.operators.sampling import label_random_split
+    df = spark.range(20000)
+    out = label_random_split(df, [0.2, 0.3, 0.5], seed=5)
+    counts = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
+    assert sum(counts.values()) == 20000
+    for part, weight in enumerate([0.2, 0.3, 0.5]):
+        sd = (20000 * weight * (1 - weight)) ** 0.5
+        assert abs(counts[part] - 20000 * weight) <= 5 * sd
