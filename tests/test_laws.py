@@ -53,3 +53,33 @@ def test_median_approx_rank_error_is_small(spark, sf001):
         target = (len(values) + 1) // 2
         positions = [i + 1 for i, v in enumerate(values) if v == r["median_approx"]]
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * len(values) + 1
+
+
+def test_sample_with_replacement_has_expected_size(spark, sf001):
+    from tessera.operators.sampling import sample_rows
+    src = read_table(spark, sf001, "invoice_lines")
+    out = sample_rows(src, 0.5, seed=9, with_replacement=True)
+    n, k = src.count(), out.count()
+    assert abs(k - 0.5 * n) <= 5 * math.sqrt(0.5 * n) + 1
+    assert out.select(*src.columns).subtract(src).isEmpty()
+
+
+def test_spark_random_split_is_disjoint_and_complete(spark, sf001):
+    from tessera.operators.sampling import random_split
+    src = read_table(spark, sf001, "exam_scores").withColumn("rid", F.monotonically_increasing_id())
+    src = src.cache()
+    a, b = random_split(src, [0.25, 0.75], seed=13)
+    ids_a = {r[0] for r in a.select("rid").collect()}
+    ids_b = {r[0] for r in b.select("rid").collect()}
+    assert not ids_a & ids_b
+    assert len(ids_a) + len(ids_b) == src.count()
+    src.unpersist()
+
+
+def test_approximate_stratified_rates(spark, sf001):
+    from tessera.operators.sampling import stratified_sample
+    src = read_table(spark, sf001, "invoice_lines")
+    countries = [r[0] for r in src.select("Country").distinct().collect()]
+    out = stratified_sample(src, "Country", {c: 0.2 for c in countries}, seed=4)
+    n, k = src.count(), out.count()
+    assert abs(k - 0.2 * n) <= 5 * math.sqrt(n * 0.2 * 0.8) + 1
