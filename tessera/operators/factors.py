@@ -84,17 +84,12 @@ def cell_median_approx(df: DataFrame, factors: Sequence[str], target: str,
         F.count(col(target)).alias("n"), med.alias("median_approx"))
 
 
-def cube_stats(df: DataFrame, factors: Sequence[str], target: str, *, ddof: int = 1,
-               singleton_variance: float | None = 0.0, label: str = "ALL") -> DataFrame:
-    """Count, mean and variance at every level of the cube over ``factors``.
+MAX_CUBE_FACTORS = 10
 
-    A factor rolled up at a row shows ``label``; ``grouping_id`` has one bit per rolled-up
-    factor, the first factor being the most significant.  The cube multiplies each row by
-    2^k before the partial aggregate, so keep k small or use :func:`grouping_sets_stats`.
-    """
+
+def _labelled(grouped: DataFrame, df: DataFrame, factors: Sequence[str], target: str, ddof: int,
+              singleton_variance: float | None, label: str) -> DataFrame:
     k = len(factors)
-    grouped = spread_narrow_input(df).cube(*cols(factors)).agg(
-        F.grouping_id().cast("long").alias("grouping_id"), *moment_columns(df, target))
     fin = finish_any(df, target)
     gid = F.col("grouping_id")
     labelled = [
@@ -110,6 +105,38 @@ def cube_stats(df: DataFrame, factors: Sequence[str], target: str, *, ddof: int
     )
 
 
+def cube_stats(df: DataFrame, factors: Sequence[str], target: str, *, ddof: int = 1,
+               singleton_variance: float | None = 0.0, label: str = "ALL") -> DataFrame:
+    """Count, mean and variance at every level of the cube over ``factors``.
+
+    A factor rolled up at a row shows ``label``; ``grouping_id`` has one bit per rolled-up
+    factor, the first factor being the most significant.  The cube copies each row 2^k times
+    before its partial aggregate, so k is capped at ``MAX_CUBE_FACTORS``; use
+    :func:`grouping_sets_stats` when only some levels are needed.
+    """
+    if len(factors) > MAX_CUBE_FACTORS:
+        raise ValueError(f"a cube over {len(factors)} factors copies each row "
+                         f"{2 ** len(factors)} times; pass explicit grouping sets instead")
+    grouped = spread_narrow_input(df).cube(*cols(factors)).agg(
+        F.grouping_id().cast("long").alias("grouping_id"), *moment_columns(df, target))
+    return _labelled(grouped, df, factors, target, ddof, singleton_variance, label)
+
+
+def grouping_sets_stats(df: DataFrame, factors: Sequence[str], sets: Sequence[Sequence[str]],
+                        target: str, *, ddof: int = 1, singleton_variance: float | None = 0.0,
+                        label: str = "ALL") -> DataFrame:
+    """The rows of :func:`cube_stats` for the given grouping sets only (each a subset of
+    ``factors``), with the same labels and ``grouping_id`` bits; each row is copied once per
+    set instead of 2^k times."""
+    unknown = {f for s in sets for f in s} - set(factors)
+    if unknown:
+        raise ValueError(f"not grouping factors: {sorted(unknown)}")
+    grouped = spread_narrow_input(df).groupingSets(
+        [[col(f) for f in s] for s in sets], *cols(factors)).agg(
+        F.grouping_id().cast("long").alias("grouping_id"), *moment_columns(df, target))
+    return _labelled(grouped, df, factors, target, ddof, singleton_variance, label)
+
+
 def _single_factor_sets(cube: DataFrame, factors: Sequence[str], names: Sequence[str],
                         grouping_col: str) -> DataFrame:
     """Rows of a cube where exactly one factor is set, with ``factor`` and ``level`` columns."""

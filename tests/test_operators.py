@@ -196,3 +196,22 @@ def test_three_way_split_follows_weights(spark):
     for part, weight in enumerate([0.2, 0.3, 0.5]):
         sd = (20000 * weight * (1 - weight)) ** 0.5
         assert abs(counts[part] - 20000 * weight) <= 5 * sd
+
+
+def test_grouping_sets_are_the_matching_cube_rows(spark):
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType()),
+                           T.StructField("x", T.IntegerType())])
+    df = frame(spark, [("p", None, 1), ("p", "q", 2), (None, "q", None), ("r", "q", 7),
+                       ("r", "q", 9)], schema)
+    cube = fx.cube_stats(df, ["a", "b"], "x")
+    sets = fx.grouping_sets_stats(df, ["a", "b"], [["a"], ["b"], []], "x")
+    want = cube.where(F.col("grouping_id").isin(1, 2, 3))
+    assert sorted(sets.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_wide_cube_is_refused(spark):
+    import pytest
+    names = [f"f{i}" for i in range(11)]
+    df = spark.createDataFrame([tuple(["a"] * 11 + [1])], ", ".join(f"{n} string" for n in names) + ", x int")
+    with pytest.raises(ValueError):
+        fx.cube_stats(df, names, "x")
