@@ -68,3 +68,17 @@ def exact_stratified_sample(df: DataFrame, key: str, fraction: float, seed: int)
     ranked = positions(hashed, [F.col("__h").asc()], [key], name="__pos", group_size="__m")
     keep = F.col("__pos") <= F.ceil(F.lit(float(fraction)) * F.col("__m"))
     return ranked.where(keep).select(*[col(c) for c in df.columns])
+
+
+def key_hash_fraction(seed: int, keys: Sequence[str]):
+    """A number in [0, 1) from the first 8 hex digits of md5('<seed>:<key text>'); the key
+    text joins the key columns with '|' (NULL as empty text)."""
+    text = F.concat_ws("|", *[F.coalesce(col(k).cast("string"), F.lit("")) for k in keys])
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), text))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / float(2 ** 32)
+
+
+def sample_by_key_hash(df: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:
+    """Rows whose seeded key hash falls below ``fraction``: the same rows for the same keys in
+    any layout, in any engine that has MD5, and every row of a key kept or dropped together."""
+    return df.where(key_hash_fraction(seed, keys) < F.lit(float(fraction)))

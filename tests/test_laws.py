@@ -83,3 +83,19 @@ def test_approximate_stratified_rates(spark, sf001):
     out = stratified_sample(src, "Country", {c: 0.2 for c in countries}, seed=4)
     n, k = src.count(), out.count()
     assert abs(k - 0.2 * n) <= 5 * math.sqrt(n * 0.2 * 0.8) + 1
+
+
+def test_key_hash_sample_matches_sql_and_ignores_layout(spark, odd):
+    from tessera.operators.sampling import sample_by_key_hash
+    from tests.oracle import assert_matches
+    src = read_table(spark, odd, "invoice_lines")
+    keys = ["InvoiceNo", "CustomerId"]
+    got = sample_by_key_hash(src.repartition(7), keys, 0.1, 42)
+    sql = """
+    SELECT * FROM invoice_lines
+    WHERE CAST(('0x' || substr(md5('42:' || concat_ws('|', COALESCE(CAST(InvoiceNo AS VARCHAR), ''),
+          COALESCE(CAST(CustomerId AS VARCHAR), ''))), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.1
+    """
+    assert_matches(got, odd, sql)
+    n, k = src.count(), got.count()
+    assert 0 < k < 0.3 * n
