@@ -8,6 +8,7 @@ their content, so it is repeatable for the same rows in any layout.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,9 @@ def exact_stratified_sample(df: DataFrame, key: str, fraction: float, seed: int)
     """
     hashed = df.withColumn("__h", F.xxhash64(F.lit(seed), *[col(c) for c in df.columns]))
     ranked = positions(hashed, [F.col("__h").asc()], [key], name="__pos", group_size="__m")
-    keep = F.col("__pos") <= F.ceil(F.lit(float(fraction)) * F.col("__m"))
+    # Exact decimal arithmetic: in doubles ceil(0.1 * 30) would be 4.
+    share = F.lit(Decimal(repr(float(fraction))))
+    keep = F.col("__pos") <= F.ceil(share * F.col("__m").cast("decimal(20,0)"))
     return ranked.where(keep).select(*[col(c) for c in df.columns])
 
 

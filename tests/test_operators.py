@@ -215,3 +215,12 @@ def test_wide_cube_is_refused(spark):
     df = spark.createDataFrame([tuple(["a"] * 11 + [1])], ", ".join(f"{n} string" for n in names) + ", x int")
     with pytest.raises(ValueError):
         fx.cube_stats(df, names, "x")
+
+
+def test_exact_stratified_counts_use_exact_arithmetic(spark):
+    from tessera.operators.sampling import exact_stratified_sample
+    df = spark.createDataFrame([("k", i) for i in range(30)] + [("j", i) for i in range(7)],
+                               "g string, x int")
+    out = exact_stratified_sample(df, "g", 0.1, seed=1)
+    counts = {r["g"]: r["count"] for r in out.groupBy("g").count().collect()}
+    assert counts == {"k": 3, "j": 1}
