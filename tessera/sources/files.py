@@ -93,15 +93,15 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str],
-                                  partitions: int | None = None) -> DataFrame:
-    """Range-partition rows on the partition columns plus a row hash before a ``partitionBy``
-    write.  Each task then holds a contiguous run of partition values, so the write makes
-    about one file per value (not one per task and value), and a value holding a large share
-    of the rows is still spread over several tasks by the hash."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.xxhash64(*[col(c) for c in df.columns])
-    return df.repartitionByRange(n, *[col(c).asc_nulls_first() for c in partition_by], spread)
+def cluster_for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows of each partition value into few tasks before a ``partitionBy`` write.
+
+    The ``rebalance`` hint hash-partitions on the partition columns; adaptive execution then
+    splits partitions that came out too large (a value holding a large share of the rows is
+    written by several tasks) and merges small ones.  The write makes about one file per value
+    instead of one per task and value, without a sampling pass over the input.
+    """
+    return df.hint("rebalance", *partition_by)
 
 
 def write_parquet(df: DataFrame, path: str, *, mode: str = "errorifexists",
