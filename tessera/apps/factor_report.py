@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.apps.common import FACTORS, TARGET, main_with, read_records, write_report
 from tessera.columns import cols
 from tessera.operators import factors as fx
-from tessera.operators.profile import describe, missing_counts
+from tessera.operators.profile import describe_from, missing_from, profile_row
 
 
 def level_stats_from_cube(records: DataFrame) -> DataFrame:
@@ -26,28 +26,37 @@ def level_stats_from_cube(records: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, input_path: str, output_path: str, *,
         mode: str = "errorifexists") -> dict[str, DataFrame]:
+    """Four scans of the records: the profile aggregate (describe and missing values), the
+    level aggregate (factor levels and level statistics), the cells and the check cube.  The
+    two small shared aggregates are cached for the run and released at its end."""
     out = output_path.rstrip("/")
     records = read_records(spark, input_path)
 
-    profile = {
-        "describe": describe(records),
-        "missing": missing_counts(records),
-        "levels": fx.levels(records, FACTORS),
-    }
-    for name, df in profile.items():
-        write_report(df, f"{out}/profile/{name}", mode)
-
-    cells = fx.cell_stats(records, FACTORS, TARGET, median="lower", ddof=0)
-    write_report(cells, f"{out}/cells", mode, sort_by=cols(FACTORS))
-
-    levels = fx.level_stats(records, FACTORS, TARGET, ddof=0)
-    write_report(levels, f"{out}/levels", mode, sort_by=cols(["factor", "level"]))
-
-    check = fx.reconcile(levels.select("factor", "level", "mean", "variance"),
-                         level_stats_from_cube(records).select("factor", "level", "mean",
-                                                               "variance"),
-                         round_cols=("mean", "variance"), digits=6)
-    write_report(check, f"{out}/reconcile", mode)
+    row = profile_row(records).persist()
+    summary = fx.level_summary(records, FACTORS, TARGET, ddof=0).persist()
+    try:
+        profile = {
+            "describe": describe_from(records, row),
+            "missing": missing_from(records, row),
+            "levels": summary.select("factor", "level", "n_rows"),
+        }
+        for name, df in profile.items():
+            write_report(df, f"{out}/profile/{name}", mode)
+
+        cells = fx.cell_stats(records, FACTORS, TARGET, median="lower", ddof=0)
+        write_report(cells, f"{out}/cells", mode, sort_by=cols(FACTORS))
+
+        levels = summary.select("factor", "level", "n", "mean", "variance")
+        write_report(levels, f"{out}/levels", mode, sort_by=cols(["factor", "level"]))
+
+        check = fx.reconcile(levels.select("factor", "level", "mean", "variance"),
+                             level_stats_from_cube(records).select("factor", "level", "mean",
+                                                                   "variance"),
+                             round_cols=("mean", "variance"), digits=6)
+        write_report(check, f"{out}/reconcile", mode)
+    finally:
+        row.unpersist()
+        summary.unpersist()
     return {"cells": cells, "levels": levels, "reconcile": check, **profile}
 
 

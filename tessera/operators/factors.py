@@ -209,6 +209,22 @@ def level_stats(df: DataFrame, factors: Sequence[str], target: str, *, ddof: int
     )
 
 
+def level_summary(df: DataFrame, factors: Sequence[str], target: str, *,
+                  ddof: int = 0) -> DataFrame:
+    """One pass for both :func:`levels` and :func:`level_stats`: per (factor, level) the row
+    count ``n_rows`` and ``n``, ``mean``, ``variance`` of ``target``."""
+    long = _long_form(df, factors, target)
+    grouped = long.groupBy("factor", "level").agg(
+        F.count("*").alias("n_rows"), *moment_columns(long, TARGET))
+    fin = finish_any(long, TARGET)
+    return grouped.select(
+        "factor", "level", F.col("n_rows"),
+        fin["n"].cast("long").alias("n"),
+        fin["mean"].alias("mean"),
+        _variance(fin, ddof, None).alias("variance"),
+    )
+
+
 def marginal_means(df: DataFrame, factors: Sequence[str], target: str) -> DataFrame:
     """Row-weighted mean of ``target`` per factor level, all factors in one pass."""
     return level_stats(df, factors, target).select("factor", "level", "n", "mean")

@@ -20,6 +20,32 @@ def describe(df: DataFrame) -> DataFrame:
     turned into one row per column.  Numeric min and max are written as plain decimal digits,
     text min and max compare by code point; mean and stddev are NULL for text.
     """
+    return describe_from(df, df.agg(*_describe_aggs(df)))
+
+
+def profile_row(df: DataFrame) -> DataFrame:
+    """One aggregate row holding every statistic of :func:`describe` and
+    :func:`missing_counts`, so both reports come from a single scan."""
+    return df.agg(*_describe_aggs(df), *_missing_aggs(df, prefix="m"))
+
+
+def describe_from(df: DataFrame, row: DataFrame) -> DataFrame:
+    """:func:`describe` of ``df`` from its :func:`profile_row`."""
+    rows = F.array(*[
+        F.struct(F.lit(field.name).alias("column_name"), F.col(f"c{i}").alias("count"),
+                 F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
+                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
+        for i, field in enumerate(df.schema.fields)
+    ])
+    return row.select(F.inline(rows))
+
+
+def missing_from(df: DataFrame, row: DataFrame) -> DataFrame:
+    """:func:`missing_counts` of ``df`` from its :func:`profile_row`."""
+    return row.select(*[F.col(f"m{i}").alias(f.name) for i, f in enumerate(df.schema.fields)])
+
+
+def _describe_aggs(df: DataFrame) -> list:
     aggs = []
     for i, field in enumerate(df.schema.fields):
         c = col(field.name)
@@ -31,14 +57,7 @@ def describe(df: DataFrame) -> DataFrame:
             _plain(F.min(c), field.dataType).alias(f"lo{i}"),
             _plain(F.max(c), field.dataType).alias(f"hi{i}"),
         ]
-    one = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(field.name).alias("column_name"), F.col(f"c{i}").alias("count"),
-                 F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, field in enumerate(df.schema.fields)
-    ])
-    return one.select(F.inline(rows))
+    return aggs
 
 
 def _plain(c, data_type):
@@ -51,11 +70,16 @@ def _plain(c, data_type):
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """One row: per column the number of NULLs (or NaNs, for floating columns only)."""
+    return df.agg(*[e.alias(f.name) for e, f in zip(_missing_aggs(df), df.schema.fields)])
+
+
+def _missing_aggs(df: DataFrame, prefix: str | None = None) -> list:
     exprs = []
-    for field in df.schema.fields:
+    for i, field in enumerate(df.schema.fields):
         c = col(field.name)
         missing = c.isNull()
         if isinstance(field.dataType, FLOATING):
             missing = missing | F.isnan(c)
-        exprs.append(F.count_if(missing).cast("long").alias(field.name))
-    return df.agg(*exprs)
+        count = F.count_if(missing).cast("long")
+        exprs.append(count.alias(f"{prefix}{i}") if prefix else count)
+    return exprs
