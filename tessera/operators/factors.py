@@ -230,7 +230,8 @@ def marginal_means(df: DataFrame, factors: Sequence[str], target: str) -> DataFr
     return level_stats(df, factors, target).select("factor", "level", "n", "mean")
 
 
-def mean_of_cell_means(cells: DataFrame, factors: Sequence[str], mean_col: str = "mean") -> DataFrame:
+def mean_of_cell_means(cells: DataFrame, factors: Sequence[str],
+                       mean_col: str = "mean") -> DataFrame:
     """Unweighted mean of leaf-cell means per factor level.
 
     ``cells`` holds one row per leaf cell (all factors set).  ``n_cells`` counts cells whose

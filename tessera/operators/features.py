@@ -27,7 +27,8 @@ def fill_numeric_nulls(df: DataFrame, value: float = 0) -> DataFrame:
     return df.fillna(value, subset=numeric)
 
 
-def category_indexer(input_col: str, output_col: str, handle_invalid: str = "keep") -> StringIndexer:
+def category_indexer(input_col: str, output_col: str,
+                     handle_invalid: str = "keep") -> StringIndexer:
     """Most frequent category first, ties alphabetical; unseen categories get the next index
     with ``handle_invalid="keep"``."""
     return StringIndexer(inputCol=input_col, outputCol=output_col, handleInvalid=handle_invalid,

@@ -15,7 +15,8 @@ import sys
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m tessera.plans")
-    parser.add_argument("query", help="module.function in tessera.plans, e.g. route.route_global_totals")
+    parser.add_argument("query",
+                        help="module.function in tessera.plans, e.g. route.route_global_totals")
     parser.add_argument("tables_dir", help="folder holding <table>.parquet files")
     parser.add_argument("output", help="Parquet folder for the result")
     args = parser.parse_args(argv if argv is not None else sys.argv[1:])

@@ -97,7 +97,8 @@ def exam_cube_lookup(spark: SparkSession, tables_dir: str, levels: dict | None =
                           grouping_col="GROUPING_ID")
 
 
-EXAM_CUBE_LOOKUP_SQL = f"SELECT * FROM ({EXAM_CUBE_SQL}) WHERE GROUPING_ID = 15 AND GENDER = 'female'"
+EXAM_CUBE_LOOKUP_SQL = (f"SELECT * FROM ({EXAM_CUBE_SQL}) "
+                        "WHERE GROUPING_ID = 15 AND GENDER = 'female'")
 
 
 def exam_reconcile_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +197,8 @@ def exam_mean_of_cell_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 EXAM_MEAN_OF_CELL_MEANS_SQL = f"""
 WITH cells AS (SELECT {F_LIST}, AVG(math_score) AS m FROM exam_scores GROUP BY {F_LIST}),
-long AS ({" UNION ALL ".join(f"SELECT '{f}' AS factor, {f} AS level, m FROM cells" for f in FACTORS)})
+long AS ({" UNION ALL ".join(f"SELECT '{f}' AS factor, {f} AS level, m FROM cells"
+                             for f in FACTORS)})
 SELECT factor, level, COUNT(m) AS n_cells, AVG(m) AS mean_of_means FROM long GROUP BY factor, level
 """
 

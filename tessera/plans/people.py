@@ -31,7 +31,8 @@ def statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "spark_statuses")
 
 
-def _pairs(spark: SparkSession, tables_dir: str, how: str, programs_first: bool = False) -> DataFrame:
+def _pairs(spark: SparkSession, tables_dir: str, how: str,
+           programs_first: bool = False) -> DataFrame:
     if programs_first:
         joined = join_on(programs(spark, tables_dir), people(spark, tables_dir),
                          ["id"], ["graduate_program"], how)
@@ -96,7 +97,8 @@ def programs_with_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PROGRAMS_WITH_PEOPLE_SQL = """
-SELECT * FROM graduate_programs g WHERE EXISTS (SELECT 1 FROM people p WHERE p.graduate_program = g.id)
+SELECT * FROM graduate_programs g
+WHERE EXISTS (SELECT 1 FROM people p WHERE p.graduate_program = g.id)
 """
 
 
@@ -208,7 +210,8 @@ def people_in_program_subquery(spark: SparkSession, tables_dir: str,
 
 
 PEOPLE_IN_PROGRAM_SUBQUERY_SQL = """
-SELECT * FROM people WHERE graduate_program IN (SELECT id FROM graduate_programs WHERE degree = 'Ph.D.')
+SELECT * FROM people
+WHERE graduate_program IN (SELECT id FROM graduate_programs WHERE degree = 'Ph.D.')
 """
 
 

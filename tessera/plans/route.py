@@ -51,8 +51,8 @@ def route_year_count_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ROUTE_YEAR_COUNT_MAP_SQL = """
-SELECT DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, map(list(year ORDER BY year), list(total ORDER BY year))
-       AS year_counts
+SELECT DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME,
+       map(list(year ORDER BY year), list(total ORDER BY year)) AS year_counts
 FROM (SELECT DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME, year, SUM(count) AS total
       FROM route_counts GROUP BY ALL)
 GROUP BY DEST_COUNTRY_NAME, ORIGIN_COUNTRY_NAME
@@ -138,7 +138,8 @@ def busiest_destination(df: DataFrame):
     return top[0][0] if top else None
 
 
-def route_insert_partition(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+def route_insert_partition(spark: SparkSession, tables_dir: str,
+                           dest: str | None = None) -> DataFrame:
     """Rows of one destination inserted into the named partition of an empty table."""
     df = routes(spark, tables_dir)
     target = busiest_destination(df) if dest is None else dest
@@ -218,7 +219,9 @@ SELECT DEST_COUNTRY_NAME, SUM(count) AS destination_total,
 FROM route_counts GROUP BY DEST_COUNTRY_NAME
 """
 
-MULTI_KEY_ORDER = "count DESC, DEST_COUNTRY_NAME ASC NULLS FIRST, ORIGIN_COUNTRY_NAME ASC NULLS FIRST, carrier ASC NULLS FIRST, year ASC NULLS FIRST"
+MULTI_KEY_ORDER = ("count DESC, DEST_COUNTRY_NAME ASC NULLS FIRST, "
+                   "ORIGIN_COUNTRY_NAME ASC NULLS FIRST, carrier ASC NULLS FIRST, "
+                   "year ASC NULLS FIRST")
 
 
 def multi_key_order():
@@ -236,7 +239,8 @@ SELECT row_number() OVER (ORDER BY {MULTI_KEY_ORDER}) AS pos, carrier, year, DES
        ORIGIN_COUNTRY_NAME, count FROM route_counts
 """
 
-NULLS_ORDER = "DEST_COUNTRY_NAME ASC NULLS LAST, ORIGIN_COUNTRY_NAME DESC NULLS FIRST, count ASC, carrier ASC, year ASC"
+NULLS_ORDER = ("DEST_COUNTRY_NAME ASC NULLS LAST, ORIGIN_COUNTRY_NAME DESC NULLS FIRST, count ASC, "
+               "carrier ASC, year ASC")
 
 
 def route_sort_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
