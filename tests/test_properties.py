@@ -82,3 +82,25 @@ def test_level_stats_do_not_depend_on_partitioning(spark, odd):
     a = fx.level_stats(df.repartition(1), ["gender", "lunch"], "math_score").collect()
     b = fx.level_stats(df.repartition(17), ["gender", "lunch"], "math_score").collect()
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+@SETTINGS
+@given(rows=ROWS, fraction=st.sampled_from([0.1, 0.25, 0.5, 0.9]), seed=st.integers(0, 99))
+def test_stratified_sample_counts_match_brute_force(spark, rows, fraction, seed):
+    import math
+    from fractions import Fraction
+
+    from tessera.operators.sampling import exact_stratified_sample
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = exact_stratified_sample(df, "f", fraction, seed).collect()
+    got = {}
+    for r in out:
+        got[r["f"]] = got.get(r["f"], 0) + 1
+    sizes = {}
+    for r in rows:
+        sizes[r[0]] = sizes.get(r[0], 0) + 1
+    want = {k: math.ceil(Fraction(repr(fraction)) * m) for k, m in sizes.items()}
+    assert got == {k: v for k, v in want.items() if v}
+    remaining = list(rows)
+    for r in out:
+        remaining.remove((r["f"], r["g"], r["v"]))
