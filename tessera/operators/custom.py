@@ -5,31 +5,58 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.columns import col
-from tessera.functions.stats import exact_moments, finish_moments, merge_moments
+from tessera.functions.stats import exact_moments, finish_moments, is_integral, merge_moments
 
 
 def two_level_moments(df: DataFrame, measures: Sequence[str], *, name: str = "score") -> DataFrame:
-    """Count, mean and variances of integral columns from per-shard partial sums.
+    """Count, mean and variances of numeric columns from per-shard partial results.
 
-    Stage one aggregates ``(n, sum, sum of squares)`` inside each input partition (the shard);
-    stage two merges the partials.  Exact integer sums make the result independent of how
-    rows are split into shards.  One row per measure.
+    Stage one aggregates inside each input partition (the shard); stage two merges the
+    partials.  Integral columns use exact ``(n, sum, sum of squares)``, so the result does not
+    depend on how rows are split; floating columns merge ``(n, mean, M2)`` with the parallel
+    variance formula.  One row per measure.
     """
-    shard = F.spark_partition_id().alias("__shard")
-    partials = df.groupBy(shard).agg(
-        *[c for i, m in enumerate(measures) for c in exact_moments(col(m), f"m{i}")])
-    merged = partials.agg(*[c for i, _ in enumerate(measures) for c in merge_moments(f"m{i}")])
-    rows = []
-    for i, m in enumerate(measures):
-        fin = finish_moments(f"m{i}")
-        rows.append(F.struct(F.lit(m).alias(name), fin["n"].cast("long").alias("n"),
-                             fin["mean"].alias("mean"), fin["var_pop"].alias("var_pop"),
-                             fin["var_samp"].alias("var_samp")))
-    return merged.select(F.inline(F.array(*rows)))
+    if all(is_integral(df, m) for m in measures):
+        shard = F.spark_partition_id().alias("__shard")
+        partials = df.groupBy(shard).agg(
+            *[c for i, m in enumerate(measures) for c in exact_moments(col(m), f"m{i}")])
+        merged = partials.agg(*[c for i, _ in enumerate(measures) for c in merge_moments(f"m{i}")])
+        rows = []
+        for i, m in enumerate(measures):
+            fin = finish_moments(f"m{i}")
+            rows.append(F.struct(F.lit(m).alias(name), fin["n"].cast("long").alias("n"),
+                                 fin["mean"].alias("mean"), fin["var_pop"].alias("var_pop"),
+                                 fin["var_samp"].alias("var_samp")))
+        return merged.select(F.inline(F.array(*rows)))
+    return _merged_float_moments(df, measures, name)
+
+
+def _merged_float_moments(df: DataFrame, measures: Sequence[str], name: str) -> DataFrame:
+    long = df.select(F.spark_partition_id().alias("__shard"), F.inline(F.array(*[
+        F.struct(F.lit(m).alias(name), col(m).cast("double").alias("__x")) for m in measures])))
+    partials = long.groupBy(name, "__shard").agg(
+        F.count("__x").alias("__n"), F.avg("__x").alias("__mean"),
+        (F.var_pop("__x") * F.count("__x")).alias("__m2"))
+    per_measure = Window.partitionBy(name)
+    n = F.sum("__n").over(per_measure)
+    mean = F.sum(F.col("__n") * F.col("__mean")).over(per_measure) / n
+    spread = F.col("__m2") + F.col("__n") * (F.col("__mean") - mean) * (F.col("__mean") - mean)
+    terms = partials.where(F.col("__n") > 0).withColumns({"__total": n, "__gmean": mean,
+                                                         "__spread": spread})
+    merged = terms.groupBy(name).agg(
+        F.first("__total").alias("n"), F.first("__gmean").alias("mean"),
+        F.sum("__spread").alias("__m2"))
+    out = merged.select(name, F.col("n").cast("long").alias("n"), "mean",
+                        (F.col("__m2") / F.col("n")).alias("var_pop"),
+                        F.when(F.col("n") > 1, F.col("__m2") / (F.col("n") - 1)).alias("var_samp"))
+    names = df.sparkSession.createDataFrame([(m,) for m in measures], f"{name} string")
+    return names.join(out, name, "left").select(
+        name, F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean", "var_pop",
+        "var_samp")
 
 
 def salted_aggregate(df: DataFrame, key: str, aggs: dict, *, salts: int = 32,

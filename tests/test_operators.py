@@ -224,3 +224,16 @@ def test_exact_stratified_counts_use_exact_arithmetic(spark):
     out = exact_stratified_sample(df, "g", 0.1, seed=1)
     counts = {r["g"]: r["count"] for r in out.groupBy("g").count().collect()}
     assert counts == {"k": 3, "j": 1}
+
+
+def test_two_level_moments_of_doubles_match_one_pass(spark):
+    rows = [(float(i) * 0.37 + (i % 7), None if i % 11 == 0 else i * 1.5) for i in range(500)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(9)
+    got = {r["score"]: r for r in two_level_moments(df, ["a", "b"]).collect()}
+    for c in ["a", "b"]:
+        want = one(df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"),
+                          F.var_pop(c).alias("vp"), F.var_samp(c).alias("vs")))
+        assert got[c]["n"] == want["n"]
+        assert math.isclose(got[c]["mean"], want["mean"], rel_tol=1e-12)
+        assert math.isclose(got[c]["var_pop"], want["vp"], rel_tol=1e-9)
+        assert math.isclose(got[c]["var_samp"], want["vs"], rel_tol=1e-9)
