@@ -92,8 +92,8 @@ def lookup_array(df: DataFrame, array_col: str, dictionary: DataFrame, key: str,
                  name: str, max_entries: int = 1_000_000) -> DataFrame:
     """Replace every element of an array by its dictionary value, order and repeats kept.
 
-    The dictionary is checked to be at most ``max_entries`` rows, then shipped whole to every
-    task as a literal map, so the main table is never shuffled.  Missing codes and NULL
+    The dictionary (unique, non-NULL keys) is checked to be at most ``max_entries`` rows, then
+    shipped whole to every task as a literal map, so the main table is never shuffled.  Missing codes and NULL
     elements give NULL; an empty list stays empty and a NULL list stays NULL.
     """
     entries = dictionary.select(col(key), col(value)).where(col(key).isNotNull())
@@ -103,6 +103,8 @@ def lookup_array(df: DataFrame, array_col: str, dictionary: DataFrame, key: str,
     key_type = dictionary.schema[key].dataType
     value_type = dictionary.schema[value].dataType
     mapping = {r[0]: r[1] for r in rows}
+    if len(mapping) != len(rows):
+        raise ValueError("dictionary keys must be unique")
     if not mapping:
         return df.withColumn(name, F.transform(col(array_col),
                                                lambda x: F.lit(None).cast(value_type)))

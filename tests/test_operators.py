@@ -237,3 +237,11 @@ def test_two_level_moments_of_doubles_match_one_pass(spark):
         assert math.isclose(got[c]["mean"], want["mean"], rel_tol=1e-12)
         assert math.isclose(got[c]["var_pop"], want["vp"], rel_tol=1e-9)
         assert math.isclose(got[c]["var_samp"], want["vs"], rel_tol=1e-9)
+
+
+def test_lookup_refuses_repeated_keys(spark):
+    import pytest
+    left = spark.createDataFrame([(1, [2])], "id long, codes array<long>")
+    right = spark.createDataFrame([(2, "two"), (2, "deux")], "code long, name string")
+    with pytest.raises(ValueError):
+        lookup_array(left, "codes", right, "code", "name", name="names")
