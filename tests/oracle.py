@@ -56,8 +56,11 @@ def rows_of_sql(con, sql, digits=6):
 
 
 def assert_matches(df, base_dir, sql, digits=6):
+    con = duck(base_dir)
+    names = [d[0] for d in con.execute(sql).description]
+    assert df.columns == names, f"columns {df.columns} != {names}"
     got = rows_of_spark(df, digits)
-    want = rows_of_sql(duck(base_dir), sql, digits)
+    want = rows_of_sql(con, sql, digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"row {g} != expected {w}"
