@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, packing, repetition
+from tessera.llm import byte_bpe, packing, repetition, shards, warc
 from tessera.llm.tokens import read_model
+from tessera.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +50,30 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(_table(spark, tables_dir, "documents"), _model("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of each document, of 64 shards."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "n_chars")
+    return shards.place(docs, ["doc_id"], [f"shard-{n:02}" for n in range(64)])
+
+
+def _number_in(record_id: str) -> Column:
+    return F.substring_index(record_id, ":", -1).cast("long")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written as web archives, repeated payloads as revisits, and read back."""
+    warc.register(spark)
+    pages = warc.mark_repeats(_table(spark, tables_dir, "pages"), "page_id", F.col("html"))
+    page = "urn:page:"
+    folder = scratch_path(spark, "archives")
+    (pages.select(F.concat(F.lit(page), "page_id").alias("record_id"),
+                  F.col("url").alias("target_uri"), "payload",
+                  F.concat(F.lit(page), "repeats").alias("refers_to"))
+     .write.format("warc").mode("append").save(folder))
+    records = spark.read.format("warc").load(folder)
+    return records.select(
+        _number_in("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_length").alias("payload_bytes"),
+        "payload_digest", "record_type", _number_in("refers_to").alias("refers_to"))
