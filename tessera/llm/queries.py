@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, packing, repetition, shards, warc
+from tessera.llm import byte_bpe, near_duplicates, packing, repetition, shards, warc
 from tessera.llm.tokens import read_model
 from tessera.session import scratch_path
 
@@ -77,3 +77,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         _number_in("record_id").alias("page_id"),
         F.coalesce(F.octet_length("payload").cast("long"), "payload_length").alias("payload_bytes"),
         "payload_digest", "record_type", _number_in("refers_to").alias("refers_to"))
+
+
+def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of each document."""
+    return near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents"))
