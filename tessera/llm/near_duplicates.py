@@ -7,8 +7,9 @@ it is similar enough falls under the chosen miss probability.  What is left is v
 sets.
 
 A large group of near copies has too many pairs to look at.  First, each member of a band is only
-compared with one random member of it, and the best of these partners is verified; this joins nearly
-all of a group.  Then only pairs between different components are compared.
+compared with its most typical member, which shares the bands of most others, as the original of a
+group does; the best of these partners is verified, and this joins nearly all of a group.  Then only
+pairs between different components are compared.
 """
 
 from __future__ import annotations
@@ -133,12 +134,14 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _partners(members: DataFrame, signatures: DataFrame, percent: int, miss: float) -> DataFrame:
-    """``a, b``: for each member, the most similar of the random members of its bands."""
+    """``a, b``: for each member, the most similar of the most typical members of its bands."""
     @F.arrow_udf("int")
     def matches(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(matching(_signatures(left), _signatures(right), percent / 100, miss))
 
-    chosen = members.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("b"))
+    typical = members.groupBy("id").agg(F.sum("n").alias("met"))
+    chosen = (members.join(typical, "id").groupBy("band")
+              .agg(F.max_by("id", F.struct("met", "id")).alias("b")))
     pairs = members.join(chosen, "band").where("id != b").select(F.col("id").alias("a"), "b")
     return (pairs.distinct()
             .join(signatures.withColumnsRenamed({"id": "a", "signature": "left"}), "a")
@@ -147,39 +150,57 @@ def _partners(members: DataFrame, signatures: DataFrame, percent: int, miss: flo
             .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b")))
 
 
-def _pairs_between(members: DataFrame, roots: DataFrame, signatures: DataFrame, percent: int,
+def _links_in_block(table: pa.Table, percent: int, miss: float) -> pa.Table:
+    """Links between components among documents that share a band, enough of them to connect what
+    is linked.  A pair that shares several bands is looked at in the first of them only."""
+    ids, roots, blocks = (table.column(c).to_numpy().copy() for c in ("id", "root", "block"))
+    low, high, place = (table.column(c)[0].as_py() for c in ("low", "high", "place"))
+    values = _signatures(table.column("signature"))
+    bands = values.reshape(len(ids), BANDS, ROWS)
+    sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+    sizes = np.array(list(map(len, sets)))
+    starts = np.cumsum(sizes) - sizes
+    distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
+    links = []
+    for one in np.flatnonzero(blocks == low).tolist():
+        others = np.flatnonzero((blocks == high) & (roots != roots[one]))
+        if low == high:
+            others = others[others > one]
+        if place:
+            earlier = (bands[others, :place] == bands[one, :place]).all(axis=2).any(axis=1)
+            others = others[~earlier]
+        similar = matching(np.broadcast_to(values[one], (len(others), HASHES)), values[others],
+                           percent / 100, miss) >= 0
+        if not similar.any():
+            continue
+        inside = np.zeros(len(distinct), np.int64)
+        inside[members[starts[one]:starts[one] + sizes[one]]] = 1
+        common = np.add.reduceat(inside[members], starts)
+        for other in others[similar].tolist():
+            together = sizes[one] + sizes[other] - common[other]
+            if roots[other] != roots[one] and 100 * common[other] >= percent * together:
+                links.append((ids[one], ids[other]))
+                roots[roots == roots[other]] = roots[one]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T.copy()), names=["a", "b"])
+
+
+def _links_between(members: DataFrame, roots: DataFrame, documents: DataFrame, percent: int,
                    miss: float) -> DataFrame:
-    """``a, b``: all pairs that share a band, lie in different components and pass the comparison
-    of signatures."""
-    placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    """``a, b``: verified links between components, from all pairs that share a band.  Bands with
+    many members are cut into blocks, and each pair of blocks is a task."""
+    placed = members.drop("n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     open_bands = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("first"),
                                              F.max("root").alias("last"))
                   .where("first != last").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = (placed.join(open_bands, "band").withColumn("block", block).withColumn("other", other)
-             .select("id", "root", "block", "band", F.least("block", "other").alias("low"),
+    dealt = (placed.join(open_bands, "band")
+             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+             .withColumn("other", other)
+             .select("id", "root", "block", "band", "place", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high"))
-             .join(signatures, "id")
-             .withColumn("task", F.xxhash64("band", "low", "high")))
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, roots, blocks = (table.column(c).to_numpy() for c in ("id", "root", "block"))
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
-        values = _signatures(table.column("signature"))
-        found: list[np.ndarray] = []
-        for place in np.flatnonzero(blocks == low).tolist():
-            others = np.flatnonzero((blocks == high) & (roots != roots[place]))
-            if low == high:
-                others = others[others > place]
-            same = matching(np.broadcast_to(values[place], (len(others), HASHES)), values[others],
-                            percent / 100, miss) >= 0
-            found.append(np.stack([np.full(same.sum(), ids[place]), ids[others[same]]], axis=1))
-        pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return dealt.groupBy("task").applyInArrow(compare, "a long, b long").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+             .join(documents, "id"))
+    return dealt.groupBy("band", "low", "high").applyInArrow(
+        lambda table: _links_in_block(table, percent, miss), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -200,8 +221,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     bands = F.array(*[F.xxhash64(F.lit(band), F.substring("signature", 4 * ROWS * band + 1, 4 * ROWS))
                       for band in range(BANDS)])
-    all_members = signatures.select("id", F.explode(bands).alias("band"))
-    shared = all_members.groupBy("band").count().where("count > 1").select("band")
+    all_members = signatures.select("id", F.posexplode(bands).alias("place", "band"))
+    shared = all_members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(all_members.join(shared, "band"), "bands")
 
     candidates = members.select("id").distinct()
@@ -219,8 +240,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     links = stored(verified(_partners(members, signatures, percent, miss), sets, percent), "pairs")
     roots = components(links)
-    others = _pairs_between(members, roots, signatures, percent, miss)
-    more = stored(verified(others, sets, percent), "pairs")
+    more = _links_between(members, roots, sets.join(signatures, "id"), percent, miss)
     roots = components(roots.toDF("a", "b").union(more))
 
     reached = (classes.select("set_digest", F.col("id").alias("first"))

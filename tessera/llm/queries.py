@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, near_duplicates, packing, repetition, shards, warc
+from tessera.llm import (byte_bpe, near_duplicates, packing, passages, repetition, shards, warc)
 from tessera.llm.tokens import read_model
 from tessera.session import scratch_path
 
@@ -82,3 +82,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document."""
     return near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def trimmed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without passages of earlier documents: word counts and the digest of the words
+    that are left."""
+    left = passages.remove_repeated(_table(spark, tables_dir, "documents"))
+    words = F.regexp_replace(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), "[ \\t-\\r]+", " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
