@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.batches import parts
 from tessera.llm.words import WordHashes, runs_of
@@ -76,7 +77,7 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
             for start, length in parts(batch.column("text"), PART_BYTES):
                 part = batch.slice(start, length)
                 found = [runs_of(hashes.of(text.split()), window)
-                         for text in part.column("text").to_pylist()]
+                         for text in part.column("text").cast(pa.binary()).fill_null(b"").to_pylist()]
                 ids = np.repeat(part.column("id").to_numpy(), list(map(len, found)))
                 edges = np.concatenate(found)
                 order, owners, first = first_owners(edges, ids)
@@ -160,44 +161,53 @@ def cut(text: bytes, found: list[dict[str, int]]) -> tuple[bytes, int, int]:
     return b"".join(kept), len(words), int(removed.sum())
 
 
+FOUND = {"n_words": "bigint", "n_removed": "bigint",
+         "passages": "array<struct<start: bigint, length: bigint, source: bigint>>"}
+
+
 def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     window: int = 13) -> DataFrame:
     """Documents without the words that lie in a run of ``window`` words which starts in a document
     with a smaller key too.
 
-    Result, a row per document: ``key``, ``text`` (what is left, with its white space), ``n_words``
-    and ``n_removed``, and ``passages``: the repeated passages as ``start`` and ``length`` in words
-    and ``source``, the smallest key that has them.  Runs are looked up in the input, not in what is
-    left of it.  NULL texts have no words; ``key`` is an integer, and rows with equal keys take
-    nothing from each other.
+    Returns ``docs`` with what is left of the text, its white space included, and the columns
+    ``n_words`` and ``n_removed`` (words before, and removed) and ``passages`` (the repeated
+    passages: ``start`` and ``length`` in words, and ``source``, the smallest key that has them),
+    which replace others of these names.  Runs are looked up in the input, not in what is left of
+    it.  NULL texts have no words and stay NULL; ``key`` is an integer, and rows with equal keys
+    take nothing from each other.
     """
-    texts = docs.select(F.col(key).cast("long").alias("id"),
-                        F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    repeated = _repeated_edges(texts, window).groupBy("id").agg(
-        F.collect_list(F.struct("edges", "sources")).alias("repeated"))
+    repeated = (_repeated_edges(docs.select(F.col(key).cast("long").alias("id"),
+                                            F.col(text).cast("string").alias("text")), window)
+                .groupBy(F.col("id").alias("__id"))
+                .agg(F.collect_list(F.struct("edges", "sources")).alias("__repeated")))
+    whole = docs.drop(*FOUND)
+    joined = whole.join(repeated, F.col(key).cast("long") == F.col("__id"), "left").drop("__id")
+    empty = docs.sparkSession.createDataFrame([], ", ".join(f"{n} {t}" for n, t in FOUND.items()))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         passage = pa.struct([(name, pa.int64()) for name in ("start", "length", "source")])
         for batch in batches:
-            for start, length in parts(batch.column("text"), PART_BYTES):
+            for start, length in parts(batch.column(text), PART_BYTES):
                 part = batch.slice(start, length)
                 rows = []
-                for value, edges in zip(part.column("text"), part.column("repeated")):
-                    value, edges = value.as_py(), edges.as_py()
+                for value, edges in zip(part.column(text).cast(pa.binary()).to_pylist(),
+                                        part.column("__repeated")):
+                    edges = edges.as_py()
                     found = passages(
                         runs_of(hashes.of(value.split()), window),
                         np.concatenate([_unpacked(e["edges"]) for e in edges]),
                         np.concatenate([np.frombuffer(e["sources"], np.int64) for e in edges]),
                         window) if edges else []
-                    rows.append((*cut(value, found), found))
+                    rows.append((*(cut(value, found) if value else (value, 0, 0)), found))
                 left, words, removed, found = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(left, pa.binary()), pa.array(words, pa.int64()),
-                     pa.array(removed, pa.int64()), pa.array(found, pa.list_(passage))],
-                    ["id", "text", "n_words", "n_removed", "passages"])
-
-    return (texts.join(repeated, "id", "left").mapInArrow(
-        remove, "id long, text binary, n_words long, n_removed long, "
-                "passages array<struct<start: long, length: long, source: long>>")
-        .withColumn("text", F.col("text").cast("string")).withColumnRenamed("id", key))
+                columns = dict(zip(part.schema.names, part.columns))
+                del columns["__repeated"]
+                columns[text] = pa.array(left, pa.binary()).cast(pa.string())
+                columns |= {"n_words": pa.array(words, pa.int64()),
+                            "n_removed": pa.array(removed, pa.int64()),
+                            "passages": pa.array(found, pa.list_(passage))}
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return joined.mapInArrow(remove, StructType([*whole.schema, *empty.schema]))

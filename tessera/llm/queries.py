@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_bpe, near_duplicates, packing, passages, repetition, shards, warc)
+from tessera.llm import (byte_bpe, near_duplicates, packing, passages, repetition, shards,
+                         token_files, warc)
 from tessera.llm.tokens import read_model
 from tessera.session import scratch_path
 
@@ -39,7 +40,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdicts of each document."""
-    judged = repetition.judge_texts(_table(spark, tables_dir, "documents"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    judged = repetition.judge_texts(docs)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "repeated_words",
                          "longest_repeat")
@@ -87,6 +89,18 @@ def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trimmed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without passages of earlier documents: word counts and the digest of the words
     that are left."""
-    left = passages.remove_repeated(_table(spark, tables_dir, "documents"))
-    words = F.regexp_replace(F.btrim("text", F.lit(" \t\n\x0b\x0c\r")), "[ \\t-\\r]+", " ")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = passages.remove_repeated(docs)
+    text = F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    words = F.regexp_replace(text, "[ \\t-\\r]+", " ")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the ids of each document lie in the token files of the whole table, read back."""
+    files = token_files.write(_table(spark, tables_dir, "documents"), scratch_path(spark, "tokens"),
+                              _model("byte_bpe_50k.json"))
+    return token_files.read(files).select(
+        F.col("id").alias("doc_id"), "start",
+        F.expr("bigint(octet_length(ids) div 4)").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

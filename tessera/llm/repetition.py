@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.llm.batches import parts
 
@@ -22,8 +23,8 @@ _NO_WORD_STARTS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))  # and no code point
 #: Texts are gathered up to this size for one suffix array.
 PART_BYTES = 4 << 20
 
-SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-          "n_repeat_words long, repeated_words long, longest_repeat long")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+            "repeated_words", "longest_repeat")
 
 
 def suffix_ranks(symbols: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -88,7 +89,7 @@ def covered(lengths: np.ndarray) -> np.ndarray:
 
 
 def _measure(texts: list[bytes], min_repeat: int) -> dict[str, np.ndarray]:
-    """The counts of SCHEMA for some texts, through one suffix array over all their words.  The
+    """The MEASURES of some texts, through one suffix array over all their words.  The
     same word has another symbol in each text, so nothing repeats across texts."""
     fresh = count()
     symbols, sizes, lines_again = [], [], []
@@ -122,41 +123,41 @@ def _measure(texts: list[bytes], min_repeat: int) -> dict[str, np.ndarray]:
     }
 
 
-def text_measures(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                  min_repeat: int = 8) -> DataFrame:
-    """Counts per document: ``key`` and the columns of SCHEMA.
+def text_measures(docs: DataFrame, text: str = "text", min_repeat: int = 8) -> DataFrame:
+    """``docs`` with the columns MEASURES, which replace columns of these names.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line; ``n_repeat_words`` words
     in 3-word windows found twice or more; ``repeated_words`` words in repeated runs of at least
     ``min_repeat`` words; ``longest_repeat`` the words of the longest run that occurs twice.
-    First occurrences count too.  A NULL text has no words.  Repeated rows give repeated results.
+    First occurrences count too.  A NULL text has no words.
     """
-    source = docs.select(F.col(key).alias("key"),
-                         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
-    schema = f"key {source.schema['key'].dataType.simpleString()}, {SCHEMA}"
+    source = docs.drop(*MEASURES)
+    schema = StructType([*source.schema, *(StructField(name, LongType()) for name in MEASURES)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in parts(batch.column("text"), PART_BYTES):
+            for start, length in parts(batch.column(text), PART_BYTES):
                 part = batch.slice(start, length)
-                yield pa.RecordBatch.from_pydict(
-                    {"key": part.column("key")}
-                    | _measure(part.column("text").to_pylist(), min_repeat))
+                found = _measure([value or b"" for value in
+                                  part.column(text).cast(pa.binary()).to_pylist()], min_repeat)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *(pa.array(found[name]) for name in MEASURES)],
+                    [*part.schema.names, *MEASURES])
 
-    return source.mapInArrow(measure, schema).withColumnRenamed("key", key)
+    return source.mapInArrow(measure, schema)
 
 
-def judge_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 50,
-                max_repeat_percent: int = 50, min_repeat: int = 8,
-                max_covered_percent: int = 30, max_longest_repeat: int = 100) -> DataFrame:
-    """The measures of each document with two verdicts.
+def judge_texts(docs: DataFrame, text: str = "text", min_words: int = 50,
+                max_repeat_percent: int = 50, min_repeat: int = 8, max_covered_percent: int = 30,
+                max_longest_repeat: int = 100) -> DataFrame:
+    """``docs`` with the MEASURES and two verdicts, in columns that replace others of their names.
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeat_percent`` of them in
     repeated 3-word windows.  ``kept``: not so, and runs of at least ``min_repeat`` words that
     repeat inside the document cover at most ``max_covered_percent`` of it, none of them longer
     than ``max_longest_repeat`` words.
     """
-    measures = text_measures(docs, key, text, min_repeat)
+    measures = text_measures(docs, text, min_repeat)
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     repeats = ((100 * F.col("repeated_words") > max_covered_percent * F.col("n_words"))
