@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_bpe, near_duplicates, packing, passages, repetition, shards,
+from tessera.llm import (byte_bpe, near_duplicates, packing, passages, repetition, search, shards,
                          token_files, warc)
 from tessera.llm.tokens import read_model
 from tessera.session import scratch_path
@@ -104,3 +104,10 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), "start",
         F.expr("bigint(octet_length(ids) div 4)").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches by BM25 among all documents for each document whose id is divisible by
+    50."""
+    docs = _table(spark, tables_dir, "documents")
+    return search.search(docs, docs.where("doc_id % 50 = 0"))
