@@ -65,8 +65,8 @@ def _by_document(ids: np.ndarray, edges: np.ndarray, sources: np.ndarray) -> pa.
 
 
 def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
-    """``id, edges, sources``: edges that a smaller id has too, with the smallest such id.  An id
-    has several rows."""
+    """``id, edges, sources``, a row per id: the edges that a smaller id has too, with the smallest
+    such id."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
             i for i, source in zip(ids, known) if source is None)])
         order, owners, _ = first_owners(open_edges, open_ids)
         late = open_ids[order] > owners
-        return _by_document(
+        return deal_back(
             np.concatenate([open_ids[order][late], *(
                 i for i, source in zip(ids, known) if source is not None)]),
             np.concatenate([open_edges[order][late], *(
@@ -118,7 +118,26 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
             np.concatenate([owners[late], *(
                 np.frombuffer(source, np.int64) for source in known if source is not None)]))
 
-    return (texts.mapInArrow(deal, EXCHANGED).groupBy("bucket").applyInArrow(compare, REPEATED))
+    def deal_back(ids: np.ndarray, edges: np.ndarray, sources: np.ndarray) -> pa.Table:
+        # Packed by the task that gathers a document's edges: as many rows as a shuffle has blocks.
+        bucket = ids % buckets
+        order = np.argsort(bucket, kind="stable")
+        rows = [(k, part) for k, part in enumerate(np.split(order, np.searchsorted(
+            bucket[order], np.arange(1, buckets)))) if len(part)]
+        return pa.table({"bucket": pa.array([k for k, _ in rows], pa.int32()),
+                         "edges": pa.array([_packed(edges[part]) for _, part in rows], pa.binary()),
+                         "ids": pa.array([ids[part].tobytes() for _, part in rows], pa.binary()),
+                         "sources": pa.array([sources[part].tobytes() for _, part in rows],
+                                             pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        edges, ids, sources = (b"".join(table.column(name).to_pylist())
+                               for name in ("edges", "ids", "sources"))
+        return _by_document(np.frombuffer(ids, np.int64), _unpacked(edges),
+                            np.frombuffer(sources, np.int64))
+
+    return (texts.mapInArrow(deal, EXCHANGED).groupBy("bucket").applyInArrow(compare, EXCHANGED)
+            .groupBy("bucket").applyInArrow(gather, REPEATED))
 
 
 def passages(edges: np.ndarray, repeated: np.ndarray, sources: np.ndarray,
@@ -179,8 +198,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     repeated = (_repeated_edges(docs.select(F.col(key).cast("long").alias("id"),
                                             F.col(text).cast("string").alias("text")), window)
-                .groupBy(F.col("id").alias("__id"))
-                .agg(F.collect_list(F.struct("edges", "sources")).alias("__repeated")))
+                .select(F.col("id").alias("__id"), F.struct("edges", "sources").alias("__repeated")))
     whole = docs.drop(*FOUND)
     joined = whole.join(repeated, F.col(key).cast("long") == F.col("__id"), "left").drop("__id")
     empty = docs.sparkSession.createDataFrame([], ", ".join(f"{n} {t}" for n, t in FOUND.items()))
@@ -197,8 +215,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     edges = edges.as_py()
                     found = passages(
                         runs_of(hashes.of(value.split()), window),
-                        np.concatenate([_unpacked(e["edges"]) for e in edges]),
-                        np.concatenate([np.frombuffer(e["sources"], np.int64) for e in edges]),
+                        _unpacked(edges["edges"]), np.frombuffer(edges["sources"], np.int64),
                         window) if edges else []
                     rows.append((*(cut(value, found) if value else (value, 0, 0)), found))
                 left, words, removed, found = zip(*rows)

@@ -31,8 +31,8 @@ _words_of = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 # Elsewhere than in longer runs of white space, each space begins a word.
 _RUN_OF_SPACE = f"[{_SPACE}][{_SPACE}]"
 
-PART_BYTES = 6 << 20
-REMEMBERED = 600_000
+PART_BYTES = 8 << 20
+REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
@@ -56,13 +56,23 @@ class TextEncoder:
     """Packed ids of texts, from a function that encodes one match of the split pattern."""
 
     def __init__(self, encode_match: Callable[[str], list[int]], pattern: str = SPLIT_PATTERN):
-        matches_of = regex.compile(pattern).findall
-        by_match = Remembered(lambda match: array("I", encode_match(match)).tobytes())
-        self.by_word = Remembered(
-            lambda word: b"".join(map(by_match.__getitem__, matches_of(word))))
+        self.matches_of = regex.compile(pattern).findall
+        self.by_match = Remembered(lambda match: array("I", encode_match(match)).tobytes())
+        self.plain = pattern == SPLIT_PATTERN
+
+    def word(self, word: str) -> bytes:
+        """Ids of a word with the space before it.  By the standard pattern, letters are one match,
+        and so is a mark after them."""
+        if self.plain:
+            letters = word[1:] if word[:1] == " " else word
+            if letters.isalpha():
+                return self.by_match[word]
+            if letters[-1:] in (",", ".") and letters[:-1].isalpha():
+                return self.by_match[word[:-1]] + self.by_match[letters[-1]]
+        return b"".join(map(self.by_match.__getitem__, self.matches_of(word)))
 
     def text(self, text: str) -> bytes:
-        return b"".join(map(self.by_word.__getitem__, _words_of(text)))
+        return b"".join(map(self.word, _words_of(text)))
 
     def texts(self, texts: pa.StringArray) -> list[bytes]:
         """Packed ids of each text; NULL has none."""
@@ -81,9 +91,9 @@ class TextEncoder:
         # The first word of a text has no space before it.
         firsts = words.take(pa.array(starts[:-1])).to_pylist()
         index[starts[:-1]] = len(words.dictionary) + np.arange(len(texts))
-        packed = [self.by_word[word if word[:1] == "\n" else " " + word]
+        packed = [self.word(word if word[:1] == "\n" else " " + word)
                   for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        packed += [self.by_word[word] if word else b"" for word in firsts]
+        packed += map(self.word, firsts)
 
         table = np.frombuffer(b"".join(packed), "<u4")
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
