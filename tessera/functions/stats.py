@@ -27,7 +27,7 @@ def exact_moments(x: Column, prefix: str) -> list[Column]:
     return [
         F.count(v).alias(f"{prefix}_n"),
         F.sum(v).alias(f"{prefix}_s"),
-        F.sum(v * v).alias(f"{prefix}_ss"),
+        F.sum((v * v).cast("decimal(19,0)")).alias(f"{prefix}_ss"),
     ]
 
 
@@ -36,7 +36,7 @@ def merge_moments(prefix: str) -> list[Column]:
     return [
         F.sum(f"{prefix}_n").cast("long").alias(f"{prefix}_n"),
         F.sum(f"{prefix}_s").cast("long").alias(f"{prefix}_s"),
-        F.sum(f"{prefix}_ss").cast("long").alias(f"{prefix}_ss"),
+        F.sum(f"{prefix}_ss").cast("decimal(38,0)").alias(f"{prefix}_ss"),
     ]
 
 

@@ -245,3 +245,10 @@ def test_lookup_refuses_repeated_keys(spark):
     right = spark.createDataFrame([(2, "two"), (2, "deux")], "code long, name string")
     with pytest.raises(ValueError):
         lookup_array(left, "codes", right, "code", "name", name="names")
+
+
+def test_level_stats_of_wide_integers(spark):
+    from tessera.operators.factors import level_stats
+    df = spark.createDataFrame([("a", 2_000_000_000)] * 3, "f string, x int")
+    row = level_stats(df, ["f"], "x").first().asDict()
+    assert 2_000_000_000.0 in row.values() and 0.0 in row.values()

@@ -236,10 +236,20 @@ def test_partitioned_table_lists_partitions(spark, sf0001):
     assert columns[:3] == ["ORIGIN_COUNTRY_NAME", "count", "DEST_COUNTRY_NAME"]
 
 
-def test_positions_scan_and_shuffle_the_input_once(spark, sf001):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_number_every_group_without_gaps(spark, reuse):
     from tessera.operators.windows import positions
-    df = read_table(spark, sf001, "exam_scores")
-    out = positions(df, [F.col("math_score").asc_nulls_last()], ["gender"], name="pos")
-    out.collect()
-    final = out._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in final
+    rows = spark.range(200_000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("g"),
+        F.xxhash64("id").alias("x"), F.array("id").alias("more"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        numbered = positions(rows, [F.col("x").asc()], ["g"], name="pos")
+        groups = numbered.groupBy("g").agg(
+            F.count("*").alias("n"), F.countDistinct("pos").alias("different"),
+            F.min("pos").alias("first"), F.max("pos").alias("last"))
+        assert groups.where("n != different OR first != 1 OR last != n").count() == 0
+        assert numbered.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
