@@ -32,8 +32,8 @@ class ByteBpe:
         for token in ranks:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
-        self.compatible = lru_cache(maxsize=1 << 19)(self._compatible)
-        self.shorter = lru_cache(maxsize=1 << 17)(self._shorter)
+        self.compatible = lru_cache(maxsize=1 << 17)(self._compatible)
+        self.shorter = lru_cache(maxsize=1 << 16)(self._shorter)
 
     def merged(self, text: str) -> list[str]:
         """The tokens of ``text`` by merging the pair of lowest rank again and again."""
