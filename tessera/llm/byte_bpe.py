@@ -91,6 +91,11 @@ def read_ranks(model: bytes) -> dict[str, int]:
     return ranks
 
 
+def _texts(packed: pa.Array, model: bytes) -> pa.Array:
+    decoder = _decoder(model)
+    return pa.array((decoder(value.as_py() or b"") for value in packed), pa.binary())
+
+
 @lru_cache(maxsize=2)
 def _encoder(model: bytes, pattern: str) -> TextEncoder:
     return TextEncoder(ByteBpe(read_ranks(model)).encode, pattern)
@@ -122,7 +127,17 @@ def decode(ids: Column, model: bytes) -> Column:
     vocabulary is an error."""
     @F.arrow_udf("binary")
     def texts(packed: pa.Array) -> pa.Array:
-        decoder = _decoder(model)
-        return pa.array((decoder(value.as_py() or b"") for value in packed), pa.binary())
+        return _texts(packed, model)
 
     return texts(ids)
+
+
+def round_trip(text: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """``ids`` and ``decoded``, a struct: what :func:`encode` gives for a text, and what
+    :func:`decode` makes of it.  Both run in the same Python worker, so a task needs only one."""
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = pa.array(_encoder(model, pattern).texts(texts), pa.binary())
+        return pa.StructArray.from_arrays([ids, _texts(ids, model)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text.cast("string"))

@@ -31,11 +31,10 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     the digests of the ids and of the decoded bytes."""
     ranks = _model("byte_bpe_50k.tiktoken")
     docs = _table(spark, tables_dir, "documents")
-    encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("bytes"))
-    return decoded.select("doc_id", F.expr("bigint(octet_length(ids) div 4)").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2("bytes", 256).alias("decoded_sha256"))
+    both = docs.select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("both"))
+    return both.select("doc_id", F.expr("bigint(octet_length(both.ids) div 4)").alias("n_tokens"),
+                       F.sha2("both.ids", 256).alias("ids_sha256"),
+                       F.sha2("both.decoded", 256).alias("decoded_sha256"))
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,8 +52,10 @@ def test_byte_bpe_equals_merging_and_decodes(docs):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
     merging = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                 special_tokens={})
-    ids = docs.select("text", byte_bpe.encode(F.col("text"), content).alias("ids"))
+    ids = docs.select("text", byte_bpe.encode(F.col("text"), content).alias("ids"),
+                      byte_bpe.round_trip(F.col("text"), content).alias("both"))
     for row in ids.select("*", byte_bpe.decode(F.col("ids"), content).alias("back")).collect():
+        assert tuple(row.both) == (row.ids, row.back)
         assert np.frombuffer(row.ids, "<u4").tolist() == merging.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
 
