@@ -89,25 +89,15 @@ def observed_write(df: DataFrame, path: str, metrics: dict, *, name: str = "qual
 
 
 def lookup_array(df: DataFrame, array_col: str, dictionary: DataFrame, key: str, value: str, *,
-                 name: str, max_entries: int = 1_000_000) -> DataFrame:
+                 name: str) -> DataFrame:
     """Replace every element of an array by its dictionary value, order and repeats kept.
 
-    The dictionary (unique, non-NULL keys) is checked to be at most ``max_entries`` rows, then
-    shipped whole to every task as a literal map, so the main table is never shuffled.  Missing codes and NULL
-    elements give NULL; an empty list stays empty and a NULL list stays NULL.
+    The dictionary becomes a one-row table holding a map, which each task gets whole, so the main
+    table is never shuffled: meant for reference tables; join larger ones.  NULL keys are left
+    out, repeated keys are an error when the query runs.  Missing codes and NULL elements give
+    NULL; an empty list stays empty and a NULL list stays NULL.
     """
-    entries = dictionary.select(col(key), col(value)).where(col(key).isNotNull())
-    rows = entries.limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise ValueError(f"dictionary has more than {max_entries} entries; join instead")
-    key_type = dictionary.schema[key].dataType
-    value_type = dictionary.schema[value].dataType
-    mapping = {r[0]: r[1] for r in rows}
-    if len(mapping) != len(rows):
-        raise ValueError("dictionary keys must be unique")
-    if not mapping:
-        return df.withColumn(name, F.transform(col(array_col),
-                                               lambda x: F.lit(None).cast(value_type)))
-    literal = F.create_map(*[e for k, v in mapping.items()
-                             for e in (F.lit(k).cast(key_type), F.lit(v).cast(value_type))])
-    return df.withColumn(name, F.transform(col(array_col), lambda x: F.try_element_at(literal, x)))
+    entries = dictionary.where(col(key).isNotNull()).agg(F.map_from_entries(
+        F.collect_list(F.struct(col(key), col(value)))).alias("__entries"))
+    names = F.transform(col(array_col), lambda x: F.try_element_at(F.col("__entries"), x))
+    return df.crossJoin(entries).withColumn(name, names).drop("__entries")

@@ -11,30 +11,17 @@ so a hot cell costs no more than a cold one.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tessera.columns import col, cols, quote
-from tessera.functions.stats import finish_any, moment_columns
+from tessera.functions.stats import finish_any, is_integral, merge_moments, moment_columns
 
 TARGET = "__target"
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer partitions than the cluster has cores.
-
-    A cube copies every row 2^k times before its partial aggregate; when the input arrives in
-    very few splits (one large Parquet row group, a gzip file) that work would run in as many
-    tasks.  Wide inputs are left alone, so large scans pay nothing.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _bit(i: int, k: int) -> int:
     """grouping_id bit of the i-th of k grouping columns (the first is the most significant)."""
     return 1 << (k - 1 - i)
@@ -84,7 +71,19 @@ def cell_median_approx(df: DataFrame, factors: Sequence[str], target: str,
         F.count(col(target)).alias("n"), med.alias("median_approx"))
 
 
-MAX_CUBE_FACTORS = 10
+def _grouped_moments(df: DataFrame, factors: Sequence[str], target: str,
+                     group: Callable[[DataFrame], GroupedData]) -> DataFrame:
+    """Moments of ``target`` at each level that ``group`` (a cube or grouping sets) makes.
+
+    Integral measures are summed up by cell first, so only cells are copied once per level, not
+    rows.  Floating measures are grouped as they are: their variance can't be merged from sums
+    without losing digits.
+    """
+    gid = F.grouping_id().cast("long").alias("grouping_id")
+    if is_integral(df, target):
+        cells = df.groupBy(*cols(factors)).agg(*moment_columns(df, target))
+        return group(cells).agg(gid, *merge_moments("m"))
+    return group(df).agg(gid, *moment_columns(df, target))
 
 
 def _labelled(grouped: DataFrame, df: DataFrame, factors: Sequence[str], target: str, ddof: int,
@@ -110,15 +109,10 @@ def cube_stats(df: DataFrame, factors: Sequence[str], target: str, *, ddof: int
     """Count, mean and variance at every level of the cube over ``factors``.
 
     A factor rolled up at a row shows ``label``; ``grouping_id`` has one bit per rolled-up
-    factor, the first factor being the most significant.  The cube copies each row 2^k times
-    before its partial aggregate, so k is capped at ``MAX_CUBE_FACTORS``; use
-    :func:`grouping_sets_stats` when only some levels are needed.
+    factor, the first factor being the most significant.  A cube has 2^k levels; use
+    :func:`grouping_sets_stats` when only some are needed.
     """
-    if len(factors) > MAX_CUBE_FACTORS:
-        raise ValueError(f"a cube over {len(factors)} factors copies each row "
-                         f"{2 ** len(factors)} times; pass explicit grouping sets instead")
-    grouped = spread_narrow_input(df).cube(*cols(factors)).agg(
-        F.grouping_id().cast("long").alias("grouping_id"), *moment_columns(df, target))
+    grouped = _grouped_moments(df, factors, target, lambda rows: rows.cube(*cols(factors)))
     return _labelled(grouped, df, factors, target, ddof, singleton_variance, label)
 
 
@@ -126,14 +120,12 @@ def grouping_sets_stats(df: DataFrame, factors: Sequence[str], sets: Sequence[Se
                         target: str, *, ddof: int = 1, singleton_variance: float | None = 0.0,
                         label: str = "ALL") -> DataFrame:
     """The rows of :func:`cube_stats` for the given grouping sets only (each a subset of
-    ``factors``), with the same labels and ``grouping_id`` bits; each row is copied once per
-    set instead of 2^k times."""
+    ``factors``), with the same labels and ``grouping_id`` bits."""
     unknown = {f for s in sets for f in s} - set(factors)
     if unknown:
         raise ValueError(f"not grouping factors: {sorted(unknown)}")
-    grouped = spread_narrow_input(df).groupingSets(
-        [[col(f) for f in s] for s in sets], *cols(factors)).agg(
-        F.grouping_id().cast("long").alias("grouping_id"), *moment_columns(df, target))
+    grouped = _grouped_moments(df, factors, target, lambda rows: rows.groupingSets(
+        [[col(f) for f in s] for s in sets], *cols(factors)))
     return _labelled(grouped, df, factors, target, ddof, singleton_variance, label)
 
 

@@ -68,8 +68,9 @@ def split_by_time(df: DataFrame, ts: str, cutoff) -> tuple[DataFrame, DataFrame]
 
 def fit_and_apply(train: DataFrame, test: DataFrame, pipeline: Pipeline,
                   save_to: str | None = None) -> tuple[DataFrame, PipelineModel]:
-    """Fit on ``train`` only, transform ``test``; optionally save the fitted model for reuse."""
+    """Fit on ``train`` only, transform ``test``; optionally save the fitted model in a new
+    folder, from where ``PipelineModel.load`` reads it again."""
     model = pipeline.fit(train)
     if save_to:
-        model.write().overwrite().save(save_to)
+        model.save(save_to)
     return model.transform(test), model

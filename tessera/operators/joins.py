@@ -44,17 +44,6 @@ def join_dropping_copy(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     return left.join(right, left[quote(key)] == right[quote(key)]).drop(right[quote(key)])
 
 
-def small_enough(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``F.broadcast(df)`` when its row count is proven at most ``max_rows``; otherwise ``df``
-    unchanged, leaving the planner to shuffle (or to broadcast after measuring it)."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
-
 def array_membership_join(left: DataFrame, array_col: str, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` paired with rows of ``right`` whose ``key`` is in ``left[array_col]``.
 
@@ -75,8 +64,7 @@ def join_as_pairs(left: DataFrame, right: DataFrame, cond_keys: tuple[str, str],
                          F.struct(*[rgt[quote(c)] for c in right.columns]).alias(right_name))
 
 
-def cartesian(left: DataFrame, right: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def cartesian(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of rows.  The output is the product of the sizes: use only when that is the
-    point (small dimension tables).  The right side is broadcast when it is proven small, so
-    the left side is never shuffled."""
-    return left.crossJoin(broadcast_if_small(right, max_rows))
+    point (small dimension tables).  Spark broadcasts a side that it knows to be small."""
+    return left.crossJoin(right)

@@ -61,11 +61,19 @@ def _describe_aggs(df: DataFrame) -> list:
 
 
 def _plain(c, data_type):
-    """Extreme value as text; decimals and floats without exponent notation."""
-    if isinstance(data_type, FLOATING):
-        text = c.cast("decimal(38,18)").cast("string")
-        return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return c.cast("string")
+    """Extreme value as text; floats with all their digits, without exponent notation."""
+    if not isinstance(data_type, FLOATING):
+        return c.cast("string")
+    text = (c + F.lit(0).cast(data_type)).cast("string")  # -0.0 becomes 0.0
+    sign = F.regexp_extract(text, "^-", 0)
+    digits = F.regexp_replace(F.regexp_extract(text, r"([\d.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    return (F.when(power < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits))
+            .when(power >= 0, F.concat(sign, whole, F.when(rest != "", F.concat(F.lit("."), rest))
+                                       .otherwise("")))
+            .otherwise(F.regexp_replace(text, r"\.0$", "")))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:

@@ -24,8 +24,12 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int, name: str = "pos"
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both hold the same multiset of rows (two anti-joins with counts)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when both hold the same multiset of rows.  Each side runs once: the rows of one count
+    up, those of the other down."""
+    names = [f"c{i}" for i, _ in enumerate(a.columns)]
+    both = a.toDF(*names).withColumn("side", F.lit(1)).union(
+        b.toDF(*names).withColumn("side", F.lit(-1)))
+    return both.groupBy(*names).agg(F.sum("side").alias("more")).where("more != 0").isEmpty()
 
 
 def require_same_rows(a: DataFrame, b: DataFrame, what: str) -> None:

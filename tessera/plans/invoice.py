@@ -55,7 +55,7 @@ def invoice_spend_salted(spark: SparkSession, tables_dir: str, salts: int = 32)
     out = salted_aggregate(df, "CustomerId", {
         "n_lines": (F.count("*"), lambda n: F.sum(n)),
         "total_cost": (F.sum(line_cost()), lambda n: F.sum(n)),
-    }, salts=salts)
+    }, salts=salts, salt_columns=["InvoiceNo", "StockCode"])
     return out.select("CustomerId", F.col("n_lines").cast("long"),
                       to_money(F.col("total_cost")).alias("total_cost"))
 
@@ -108,14 +108,19 @@ SELECT Country, COUNT(*) AS n_lines FROM invoice_lines GROUP BY Country
 """
 
 
+def _country_customers(df: DataFrame) -> DataFrame:
+    """Lines and exact cost by country and customer: the rows that larger groups are summed from."""
+    return df.groupBy("Country", "CustomerId").agg(F.count("*").alias("n_lines"),
+                                                   F.sum(line_cost()).alias("cost"))
+
+
 def invoice_spend_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subtotals by (Country, CustomerId), by Country, and the grand total, tagged by
     ``grouping_id`` (0, 1, 3) so a NULL customer is never mistaken for a subtotal."""
-    df = lines(spark, tables_dir)
-    return df.rollup("Country", "CustomerId").agg(
+    return _country_customers(lines(spark, tables_dir)).rollup("Country", "CustomerId").agg(
         F.grouping_id().cast("long").alias("grouping_id"),
-        F.count("*").alias("n_lines"),
-        to_money(F.sum(line_cost())).alias("total_cost"))
+        F.sum("n_lines").alias("n_lines"),
+        to_money(F.sum("cost")).alias("total_cost"))
 
 
 INVOICE_SPEND_ROLLUP_SQL = """
@@ -269,9 +274,8 @@ TIER_BOUNDS = (("wholesale", 100), ("regular", 10))
 def invoice_spend_by_customer_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per country and customer tier.  Customers are tiered by their number of distinct
     invoices (wholesale at 100 or more, regular at 10 or more, else occasional; lines without a
-    customer are guest).  Two large inputs, the lines and the per-customer statistics, are
-    joined on CustomerId (adaptive execution broadcasts the statistics when they are small and
-    splits a hot customer's partition otherwise), then aggregated."""
+    customer are guest).  The lines are summed by country and customer before they are joined
+    with the tiers, so a hot customer has a row per country there."""
     df = lines(spark, tables_dir)
     per_customer = (df.where(F.col("CustomerId").isNotNull())
                     .select("CustomerId", "InvoiceNo").distinct()
@@ -280,12 +284,12 @@ def invoice_spend_by_customer_tier(spark: SparkSession, tables_dir: str) -> Data
     for name, bound in reversed(TIER_BOUNDS):
         tier = F.when(F.col("n_invoices") >= bound, F.lit(name)).otherwise(tier)
     tiers = per_customer.select("CustomerId", tier.alias("tier"))
-    joined = df.join(tiers, "CustomerId", "left").withColumn(
+    joined = _country_customers(df).join(tiers, "CustomerId", "left").withColumn(
         "tier", F.coalesce(F.col("tier"), F.lit("guest")))
     return joined.groupBy("Country", "tier").agg(
-        F.count("*").alias("n_lines"),
-        F.countDistinct("CustomerId").alias("n_customers"),
-        to_money(F.sum(line_cost())).alias("total_cost"))
+        F.sum("n_lines").alias("n_lines"),
+        F.count("CustomerId").alias("n_customers"),
+        to_money(F.sum("cost")).alias("total_cost"))
 
 
 INVOICE_SPEND_BY_CUSTOMER_TIER_SQL = """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.custom import lookup_array
-from tessera.operators.joins import (array_membership_join, broadcast_if_small, cartesian,
+from tessera.operators.joins import (array_membership_join, cartesian,
                                      join_as_pairs, join_on)
 from tessera.session import unique_name
 from tessera.sources.files import read_table
@@ -126,7 +126,7 @@ FROM graduate_programs g CROSS JOIN spark_statuses s
 
 
 def people_statuses_array_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = broadcast_if_small(statuses(spark, tables_dir).withColumnRenamed("id", "status_id"))
+    s = statuses(spark, tables_dir).withColumnRenamed("id", "status_id")
     joined = array_membership_join(people(spark, tables_dir), "spark_status", s, "status_id")
     return joined.select(F.col("id").alias("person_id"), "name", "status_id", "status")
 

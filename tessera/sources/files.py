@@ -52,7 +52,8 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", single_f
     else:
         out = df
     if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
+        # The writer sorts by folder unless the rows are in that order already.
+        out = out.sortWithinPartitions(*[col(c) for c in partition_by or ()], *sort_by)
     writer = out.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

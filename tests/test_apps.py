@@ -4,7 +4,7 @@ import glob
 import os
 import tempfile
 
-from tessera.apps import cube_report, factor_report
+from tessera.apps import cube_report, factor_report, marginal_reports
 from tessera.plans import exam
 from tessera.sources.files import read_table, write_csv
 from tests.oracle import assert_matches
@@ -44,3 +44,16 @@ def test_rerun_fails_when_asked(spark, sf0001):
     with pytest.raises(Exception):
         cube_report.run(spark, src, out, mode="errorifexists")
     cube_report.run(spark, src, out, mode="overwrite")
+
+
+def test_marginal_reports_are_sorted_and_read_back(spark, sf0001):
+    src = os.path.join(sf0001, "exam_scores.parquet")
+    out = tempfile.mkdtemp(prefix="run-marginals-", dir="/tmp")
+    result = marginal_reports.run(spark, src, out)
+    assert "exam_scores" not in " ".join(result.inputFiles())
+    files = glob.glob(os.path.join(out, "by_factor", "factor=*", "part-*.csv"))
+    assert len(files) == 5
+    for name in files:
+        with open(name) as file:
+            levels = [line.split(",")[0].strip('"') for line in file.readlines()[1:]]
+        assert len(levels) > 1 and levels == sorted(levels)

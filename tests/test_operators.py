@@ -209,12 +209,13 @@ def test_grouping_sets_are_the_matching_cube_rows(spark):
     assert sorted(sets.collect(), key=repr) == sorted(want.collect(), key=repr)
 
 
-def test_wide_cube_is_refused(spark):
-    import pytest
+def test_cube_over_many_factors(spark):
+    from tessera.operators.factors import cube_stats
     names = [f"f{i}" for i in range(11)]
-    df = spark.createDataFrame([tuple(["a"] * 11 + [1])], ", ".join(f"{n} string" for n in names) + ", x int")
-    with pytest.raises(ValueError):
-        fx.cube_stats(df, names, "x")
+    df = spark.createDataFrame([tuple("a" * 11) + (1,)] * 3, ", ".join(f"{n} string" for n in names)
+                               + ", x int")
+    cube = cube_stats(df, names, "x")
+    assert cube.count() == 2 ** 11 and cube.where("n != 3").isEmpty()
 
 
 def test_exact_stratified_counts_use_exact_arithmetic(spark):
@@ -243,8 +244,8 @@ def test_lookup_refuses_repeated_keys(spark):
     import pytest
     left = spark.createDataFrame([(1, [2])], "id long, codes array<long>")
     right = spark.createDataFrame([(2, "two"), (2, "deux")], "code long, name string")
-    with pytest.raises(ValueError):
-        lookup_array(left, "codes", right, "code", "name", name="names")
+    with pytest.raises(Exception, match="DUPLICATED_MAP_KEY"):
+        lookup_array(left, "codes", right, "code", "name", name="names").collect()
 
 
 def test_level_stats_of_wide_integers(spark):
@@ -252,3 +253,12 @@ def test_level_stats_of_wide_integers(spark):
     df = spark.createDataFrame([("a", 2_000_000_000)] * 3, "f string, x int")
     row = level_stats(df, ["f"], "x").first().asDict()
     assert 2_000_000_000.0 in row.values() and 0.0 in row.values()
+
+
+def test_describe_writes_extreme_floats_in_full(spark):
+    values = [[1e25, -1e-20, 12345678.25], [float("nan"), -0.0, 1.5e7]]
+    rows = {r["column_name"]: r for r in
+            describe(spark.createDataFrame(values, "a double, b double, c double")).collect()}
+    assert (rows["a"]["min"], rows["a"]["max"]) == ("1" + "0" * 25, "NaN")
+    assert (rows["b"]["min"], rows["b"]["max"]) == ("-0." + "0" * 19 + "1", "0")
+    assert (rows["c"]["min"], rows["c"]["max"]) == ("12345678.25", "15000000")

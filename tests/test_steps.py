@@ -100,14 +100,14 @@ def test_dictionary_lookup_does_not_shuffle_members(spark, sf001):
     people = read_table(spark, sf001, "people")
     statuses = read_table(spark, sf001, "spark_statuses")
     out = lookup_array(people, "spark_status", statuses, "id", "status", name="names")
-    assert "Exchange" not in plan_of(out)
+    assert "hashpartitioning" not in plan_of(out) and "BroadcastNestedLoopJoin" in plan_of(out)
 
 
-def test_dictionary_size_is_checked(spark, sf001):
-    people = read_table(spark, sf001, "people")
-    statuses = read_table(spark, sf001, "spark_statuses")
-    with pytest.raises(ValueError):
-        lookup_array(people, "spark_status", statuses, "id", "status", name="n", max_entries=3)
+def test_dictionary_lookup_with_many_entries(spark):
+    entries = spark.range(50_000).selectExpr("id", "concat('n', id) AS label")
+    rows = spark.createDataFrame([([49_999, 7, 50_000],)], "codes array<long>")
+    found = lookup_array(rows, "codes", entries, "id", "label", name="labels").first()
+    assert found.labels == ["n49999", "n7", None]
 
 
 def test_salted_plan_groups_by_key_and_salt(spark, sf001):
@@ -203,15 +203,39 @@ def test_top_destinations_sql_and_frames_agree(spark, sf001):
     assert via_sql.collect() == route.top_destinations(df, 2015, 5).collect()
 
 
-def test_small_dimension_is_broadcast_only_when_proven_small(spark, sf001):
-    from tessera.operators.joins import broadcast_if_small, small_enough
-    statuses = read_table(spark, sf001, "spark_statuses")
-    assert small_enough(statuses, 6) and not small_enough(statuses, 5)
-    people = read_table(spark, sf001, "people")
-    hinted = people.crossJoin(broadcast_if_small(statuses, 10))
-    assert "BroadcastNestedLoopJoin" in plan_of(hinted)
-    plain = people.join(broadcast_if_small(read_table(spark, sf001, "people"), 10), "id")
-    assert "ResolvedHint (strategy=broadcast)" not in plain._jdf.queryExecution().optimizedPlan().toString()
+def test_small_dimension_is_broadcast(spark, sf001):
+    from tessera.operators.joins import cartesian
+    pairs = cartesian(read_table(spark, sf001, "people"), read_table(spark, sf001, "spark_statuses"))
+    assert "BroadcastNestedLoopJoin" in plan_of(pairs)
+
+
+def test_cube_copies_cells_not_rows(spark, sf001):
+    from tessera.operators.factors import cube_stats
+    scores = read_table(spark, sf001, "exam_scores")
+    plan = plan_of(cube_stats(scores, ["gender", "lunch"], "math_score"))
+    assert "HashAggregate" in plan.split("Expand", 1)[1]
+
+
+def test_bucket_files_do_not_grow_with_write_tasks(spark, sf001):
+    from tessera.session import scratch_path, unique_name
+    from tessera.sources.tables import save_bucketed
+    people = read_table(spark, sf001, "people").select("id", "name").repartition(32)
+    table = save_bucketed(people, unique_name("people_buckets"), "id", 4,
+                          scratch_path(spark, "buckets"))
+    assert len(table.inputFiles()) <= 8 and table.count() == people.count()
+
+
+def test_fitted_encoding_can_be_loaded_again(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+    from tessera.operators import features
+    from tessera.plans import retail
+    path = str(tmp_path / "model")
+    prepared = retail.retail_feature_prep(spark, sf001, model_path=path)
+    rows = prepared.select("UnitPrice", "Quantity", "day_of_week", "features").distinct()
+    again = PipelineModel.load(path).transform(rows.drop("features"))
+    again = again.select("UnitPrice", "Quantity", "day_of_week",
+                         features.as_array("__features", "features"))
+    assert rows.exceptAll(again).isEmpty()
 
 
 def test_one_report_file_per_factor(spark, sf0001):
