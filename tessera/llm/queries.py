@@ -8,12 +8,14 @@ from the folder named by the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (byte_bpe, near_duplicates, packing, passages, repetition, search, shards,
-                         token_files, warc)
+                         token_files, vector_codes, warc)
+from tessera.llm.stored import stored
 from tessera.llm.tokens import read_model
 from tessera.session import scratch_path
 
@@ -110,3 +112,14 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     50."""
     docs = _table(spark, tables_dir, "documents")
     return search.search(docs, docs.where("doc_id % 50 = 0"))
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of four bytes for all embeddings, with their errors and those of their labels."""
+    codes, codebooks = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
