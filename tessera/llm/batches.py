@@ -19,3 +19,15 @@ def parts(values: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
     for start, stop in zip(edges, edges[1:]):
         yield start, stop - start
+
+
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, as many as its size, one range after the other."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def packed_rows(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values``, up to each end, as binary values."""
+    offsets = (values.itemsize * np.r_[0, ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets),
+                                                          pa.py_buffer(np.ascontiguousarray(values))])

@@ -13,8 +13,8 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_bpe, near_duplicates, packing, passages, repetition, search, shards,
-                         token_files, vector_codes, warc)
+from tessera.llm import (alignment, byte_bpe, near_duplicates, packing, passages, repetition, search,
+                         shards, token_files, vector_codes, warc)
 from tessera.llm.stored import stored
 from tessera.llm.tokens import read_model
 from tessera.session import scratch_path
@@ -123,3 +123,13 @@ def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(digest).alias("codebooks_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary belong together in each document."""
+    aligned = alignment.align_texts(_table(spark, tables_dir, "documents"),
+                                    _model("byte_bpe_50k.json"), _model("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"),
+                          "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
