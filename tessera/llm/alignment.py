@@ -74,7 +74,7 @@ class Aligner:
     def tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all words with a space before them, and how many each has, on the left and on the
         right."""
-        packed = [self.encoder.text(" " + word) for word in words]
+        packed = [self.encoder.word(" " + word) for word in words]
         pieces = self.pieces.encode(words, num_threads=1)
         return (np.frombuffer(b"".join(packed), "<u4"),
                 np.fromiter(map(len, packed), np.int64, len(words)) // 4,
@@ -145,7 +145,9 @@ def align_part(texts: pa.Array, aligner: Aligner) -> dict[str, object]:
     word_texts = _joined(groups, word_groups, b";")
 
     # Between two neighbouring cuts of either side lies one token of each: a link.
-    cuts = np.union1d(left_ends, right_ends)
+    cut = np.zeros(left_ends[-1] + 1, bool)
+    cut[left_ends] = cut[right_ends] = True
+    cuts = np.flatnonzero(cut)
     pairs, links = np.unique(left[np.searchsorted(left_ends, cuts)].astype(np.int64) << 32
                              | right[np.searchsorted(right_ends, cuts)], return_inverse=True)
     word_links = np.searchsorted(cuts, left_ends[n_left.cumsum() - 1]) + 1
@@ -153,8 +155,11 @@ def align_part(texts: pa.Array, aligner: Aligner) -> dict[str, object]:
     kind = np.uint16 if len(pairs) <= 1 << 16 else np.uint32
     links = links.astype(kind)[ranges((word_links - n_links)[index], n_links[index])]
     link_ends = n_links[index].cumsum()[ends - 1]
-    documents = np.bincount(np.concatenate([np.unique(own) for own in np.split(links, link_ends[:-1])]),
-                            minlength=len(pairs))
+    documents, seen = np.zeros(len(pairs), np.uint32), np.zeros(len(pairs), bool)
+    for own in np.split(links, link_ends[:-1]):
+        seen[own] = True
+        documents += seen
+        seen[own] = False
     starts = np.r_[0, ends[:-1]]
     sizes = dict(zip(COUNTS, (n_left, n_right, np.diff(word_groups, prepend=0))))
     return {name: np.add.reduceat(size[index], starts) for name, size in sizes.items()} | {
@@ -162,7 +167,7 @@ def align_part(texts: pa.Array, aligner: Aligner) -> dict[str, object]:
         "links": packed_rows(links, link_ends),
         "pairs": {"left": (pairs >> 32).astype("<u4").tobytes(),
                   "right": (pairs & 0xFFFFFFFF).astype("<u4").tobytes(),
-                  "documents": documents.astype("<u4").tobytes()}}
+                  "documents": documents.tobytes()}}
 
 
 def spread(found: dict[str, object], rows: np.ndarray, size: int) -> dict[str, object]:
