@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (alignment, byte_bpe, near_duplicates, packing, passages, repetition, search,
-                         shards, token_files, vector_codes, warc)
+                         shards, token_files, toxicity, vector_codes, warc)
 from tessera.llm.stored import stored
 from tessera.llm.tokens import read_model
 from tessera.session import scratch_path
@@ -133,3 +133,14 @@ def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return weighed.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"),
                           "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic.  A quarter of the labels, by a checksum of the key, is held out
+    for judging the scores."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    tagger = toxicity.fit_tagger(docs, _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.tag_texts(docs, tagger).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_passages")

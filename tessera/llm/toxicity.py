@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ BEGINNINGS = range(3, 17)  # bytes
 LONGEST_WORD = 32
 MARKS = "\"'`.,;:!?()[]{}<>|*#$%&_-"
 
-_words_in = re.compile(rb"[^ \t-\r]+").finditer
+_words_in = re.compile(r"[^ \t-\r]+").finditer
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -166,9 +166,10 @@ def token_labels(words: Words, toxic: np.ndarray, least: float) -> np.ndarray:
     return marked[words.features].any(axis=1)[words.index] & of_token
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, least: float = 3.0, rounds: int = 60,
+def fit(texts: pa.Array, toxic: np.ndarray, share: float, least: float = 5.0, rounds: int = 25,
         decay: float = 1e-3) -> Tagger:
-    """A tagger from labelled texts, by gradient steps on the likelihood of all token labels."""
+    """A tagger from labelled texts, by gradient steps on the likelihood of all token labels.  ``share``
+    is that of toxic texts where these were chosen from."""
     words = Words.of(texts)
     labels = token_labels(words, toxic, least)
     first, size = words.first, len(words.index)
@@ -176,9 +177,6 @@ def fit(texts: pa.Array, toxic: np.ndarray, least: float = 3.0, rounds: int = 60
     before = np.r_[False, labels[:-1]]
     inner = ~first
     seen = np.bincount(2 * before[inner] + labels[inner], minlength=4).reshape(2, 2)
-    repeated = np.bincount(words.index, minlength=len(words.features))
-    scale = 1 / np.sqrt(1 + np.bincount(words.features.reshape(-1), np.repeat(
-        repeated, words.features.shape[1]), BUCKETS))
     squares = [np.full(BUCKETS, 1e-8), np.full((3, 2), 1e-8)]
     for _ in range(rounds):
         odds = tagger.odds(words)
@@ -189,23 +187,102 @@ def fit(texts: pa.Array, toxic: np.ndarray, least: float = 3.0, rounds: int = 60
         slope = np.bincount(words.features.reshape(-1), np.repeat(of_word, words.features.shape[1]), BUCKETS)
         slope -= decay * size ** 0.5 * tagger.weights
         slope[0] = 0
-        joint = (forward[:-1, :, None] * np.exp(tagger.moves[:2])
-                 * (backward * np.stack([np.ones(size), odds], axis=1))[1:, None, :])[inner[1:]]
-        joint /= joint.sum(axis=(1, 2))[:, None, None]
-        moves = np.r_[seen - joint.sum(axis=0), [[surplus.sum(), 0]]]
+        # Chances of each move from the token before, without those into a text.
+        weigh = np.exp(tagger.moves[:2])
+        later = np.stack([backward[1:, 0], odds[1:] * backward[1:, 1]])
+        joint = np.stack([weigh[i, j] * forward[:-1, i] * later[j] for i in (0, 1) for j in (0, 1)])
+        joint *= inner[1:] / joint.sum(axis=0)
+        moves = np.r_[seen - joint.sum(axis=1).reshape(2, 2), [[surplus.sum(), 0]]]
         moves[0, 0] = 0
         for value, step, square in zip((tagger.weights, tagger.moves), (slope, moves), squares):
             square += step ** 2
             value += 0.5 * step / np.sqrt(square)
-    tagger.scorer = logistic(text_sums(tagger.marginals(words), words.ends), toxic)
+    weights = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    tagger.scorer = logistic(text_sums(tagger.marginals(words), words.ends), toxic, weights)
     return tagger
 
 
-def logistic(rows: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
+def logistic(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray,
+             penalty: float = 0.1) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method; each row counts ``counts`` times."""
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curve, rows.T @ (labels - chance) - penalty * weights)
+        curve = (rows * (counts * chance * (1 - chance))[:, None]).T @ rows + penalty * np.eye(len(weights))
+        weights += np.linalg.solve(curve, rows.T @ (counts * (labels - chance)) - penalty * weights)
     return weights
+
+
+def fit_tagger(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+               label: str = "toxic", most_texts: tuple[int, int] = (2000, 1000),
+               most_bytes: int = 50_000) -> Tagger:
+    """A tagger from documents that ``labels`` (``key`` and ``label``, 0 or 1) covers.
+
+    It learns from a sample of bounded size: up to ``most_texts`` documents with the labels 0 and 1,
+    picked by a hash of their keys, without those of over ``most_bytes``.  Where one of the labels is missing, all
+    texts get the same score.
+    """
+    known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("label"))
+    share = known.agg(F.avg("label")).first()[0] or 0.0
+    flat = Tagger(np.zeros(BUCKETS, np.float32), np.array([[0.0, 0], [0, 0], [-30, 0]]), np.zeros(4))
+    flat.scorer[0] = np.log((share + 1e-3) / (1 - share + 1e-3))
+    chosen = [known.where(F.col("label") == value).orderBy(F.xxhash64(key), key).limit(most_texts[value])
+              for value in (0, 1)]
+    texts = docs.select(key, F.col(text).cast("string").alias("text")).where(
+        F.octet_length("text") <= most_bytes)
+    sample = (texts.join(F.broadcast(chosen[0].union(chosen[1])), key).repartition(1)
+              .sortWithinPartitions(key, "text").select("text", "label"))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks() if (batches := list(batches)) else None
+        if rows is None or len(pc.unique(rows.column("label"))) < 2:
+            return
+        found = fit(rows.column("text").chunk(0), rows.column("label").to_numpy() == 1, share)
+        yield pa.RecordBatch.from_pydict({
+            "weights": [found.weights.astype(np.float32).tobytes()],
+            "moves": [found.moves.tobytes()], "scorer": [found.scorer.tobytes()]})
+
+    learned = sample.mapInArrow(learn, "weights binary, moves binary, scorer binary").first()
+    return flat if learned is None else Tagger(
+        np.frombuffer(learned.weights, np.float32), np.frombuffer(learned.moves).reshape(3, 2),
+        np.frombuffer(learned.scorer))
+
+
+def passages(text: str, chances: np.ndarray) -> list[dict[str, float]]:
+    """Runs of tokens that are rather toxic than not: first character, length and highest chance."""
+    likely = np.flatnonzero(chances >= 0.5)
+    if not len(likely):
+        return []
+    words = [word.span() for word in _words_in(text)]
+    runs = np.split(likely, np.flatnonzero(np.diff(likely) > 1) + 1)
+    return [{"start": words[run[0]][0], "length": words[run[-1]][1] - words[run[0]][0],
+             "chance": float(chances[run].max())} for run in runs]
+
+
+def tag_texts(docs: DataFrame, tagger: Tagger, text: str = "text") -> DataFrame:
+    """``docs`` with ``toxicity``, the probability that a text is toxic, and ``toxic_passages``, an array
+    of ``start`` and ``length`` in characters and the highest ``chance`` of a word in it.  They replace
+    columns of these names.  Texts that are NULL or have no words get the score of an innocent one."""
+    source = docs.drop("toxicity", "toxic_passages")
+    passage = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("chance", pa.float64())])
+    schema = StructType([*source.schema, *StructType.fromDDL(
+        "toxicity double, toxic_passages array<struct<start: long, length: long, chance: double>>")])
+
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, length in parts(batch.column(text), PART_BYTES):
+                part = batch.slice(start, length)
+                texts = part.column(text)
+                words = Words.of(texts)
+                chances = tagger.marginals(words)
+                scores = text_sums(chances, words.ends) @ tagger.scorer
+                found: list = [[]] * length
+                likely = np.searchsorted(words.ends, np.flatnonzero(chances >= 0.5), side="right")
+                for row in np.unique(likely).tolist():
+                    first = words.ends[row - 1] if row else 0
+                    found[row] = passages(texts[row].as_py(), chances[first:words.ends[row]])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(1 / (1 + np.exp(-np.clip(scores, -500, 500)))),
+                     pa.array(found, pa.list_(passage))], schema.names)
+
+    return source.mapInArrow(tag, schema)
