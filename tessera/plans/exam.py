@@ -16,6 +16,7 @@ from tessera.columns import col, cols
 from tessera.functions.udfs import cubed
 from tessera.operators import factors as fx
 from tessera.operators.custom import two_level_moments
+from tessera.operators.effects import adjusted_effects
 from tessera.operators.profile import describe, missing_counts
 from tessera.operators.sampling import label_random_split
 from tessera.operators.windows import group_totals, positions, rank_in_groups
@@ -346,3 +347,9 @@ EXAM_SCORE_CORRELATIONS_SQL = " UNION ALL ".join(
     f"COUNT(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
     f"corr({a}, {b}) AS correlation FROM ({SCORES_LONG_SQL}) GROUP BY factor, level"
     for a, b in SCORE_PAIRS)
+
+
+def exam_adjusted_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By how many points each level of each factor raises or lowers math_score, the other factors held
+    equal."""
+    return adjusted_effects(exams(spark, tables_dir), FACTORS, TARGET)

@@ -353,3 +353,41 @@ SELECT carrier, year, SUM(count) AS total_count,
          / SUM(count) AS domestic_share
 FROM route_counts GROUP BY carrier, year
 """
+
+
+def route_yearly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights of every route in every year of the table, against the year before in the table.
+
+    A route is new, dropped, growing or shrinking by its ``change``; years without a row have 0 flights.
+    """
+    totals = routes(spark, tables_dir).groupBy("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "year").agg(
+        F.sum("count").alias("flights"))
+    years = totals.agg(F.sort_array(F.collect_set("year")).alias("years"))
+    by_route = totals.groupBy("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME").agg(
+        F.map_from_entries(F.collect_list(F.struct("year", "flights"))).alias("found"))
+    found = by_route.join(F.broadcast(years)).select(
+        "DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", F.posexplode("years").alias("place", "year"), "found",
+        "years")
+    flights = F.coalesce(F.try_element_at("found", "year"), F.lit(0))
+    earlier = F.expr("years[place - 1]")
+    previous = F.when(F.col("place") > 0, F.coalesce(F.try_element_at("found", earlier), F.lit(0)))
+    return (found.select("DEST_COUNTRY_NAME", "ORIGIN_COUNTRY_NAME", "year", flights.alias("flights"),
+                         previous.alias("previous_flights"))
+            .withColumn("change", F.col("flights") - F.col("previous_flights"))
+            .withColumn("growth", F.col("change") / F.nullif("previous_flights", F.lit(0))))
+
+
+ROUTE_YEARLY_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT DEST_COUNTRY_NAME AS d, ORIGIN_COUNTRY_NAME AS o FROM route_counts),
+y AS (SELECT DISTINCT year FROM route_counts),
+f AS (SELECT r.d, r.o, y.year, CAST(COALESCE(SUM(c.count), 0) AS BIGINT) AS flights
+      FROM r CROSS JOIN y LEFT JOIN route_counts c
+        ON c.DEST_COUNTRY_NAME IS NOT DISTINCT FROM r.d AND c.ORIGIN_COUNTRY_NAME IS NOT DISTINCT FROM r.o
+           AND c.year = y.year
+      GROUP BY r.d, r.o, y.year),
+p AS (SELECT *, lag(flights) OVER (PARTITION BY d, o ORDER BY year) AS previous_flights FROM f)
+SELECT d AS DEST_COUNTRY_NAME, o AS ORIGIN_COUNTRY_NAME, year, flights, previous_flights,
+       flights - previous_flights AS change,
+       CASE WHEN previous_flights > 0 THEN (flights - previous_flights) / previous_flights END AS growth
+FROM p
+"""
