@@ -1,10 +1,10 @@
 """Running daily spend per customer over a stream of daily invoice files.
 
-Files are read one per micro-batch under a schema taken from a batch read.  The aggregation is
-kept complete (no watermark: a late line updates its earlier day, and no day is ever closed,
-so state grows with the number of customer-days).  After every micro-batch the whole running
-result is published as a catalog table, so SQL can query it while the stream runs.  The
-checkpoint records which files were consumed, so a restarted query counts each file once.
+Files are read one per micro-batch under a schema taken from a batch read.  No day is ever closed, as a
+late line updates its earlier day, so the state grows with the number of customer-days.  After every
+micro-batch only the customer-days that it changed are written; a view always shows the whole result, so
+SQL can query it while the stream runs.  The checkpoint records which files were consumed, so a
+restarted query counts each file once.
 """
 
 from __future__ import annotations
@@ -15,46 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.columns import quote
 from tessera.operators.timeseries import windowed_spend
+from tessera.streaming.versions import publish_changes
 
 
 def spend_stream_query(spark: SparkSession, source_dir: str, schema: T.StructType, *,
                        checkpoint: str, table: str, table_path: str, duration: str = "1 day",
                        files_per_trigger: int = 1, state_partitions: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the stream; the running result is rewritten to ``table`` after each batch.
-
-    ``state_partitions`` fixes the number of state-store partitions at the first start (it
-    is then stored in the checkpoint); the session setting is restored afterwards.
-    """
+    """Start the stream; the view ``table`` holds the running result after each batch."""
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", int(files_per_trigger))
               .parquet(source_dir))
-    running = windowed_spend(stream, duration=duration)
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        # The table is this query's own output: each batch replaces it with the new result.
-        (batch.write.mode("overwrite").option("path", table_path).format("parquet")
-         .saveAsTable(table))
-
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    if state_partitions:
-        spark.conf.set(key, str(int(state_partitions)))
-    try:
-        writer = (running.writeStream.outputMode("complete")
-                  .option("checkpointLocation", checkpoint)
-                  .foreachBatch(publish))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)
-
-
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to consume every file present at its start."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    return publish_changes(windowed_spend(stream, duration=duration), ["CustomerId", "window_start"],
+                           checkpoint=checkpoint, table=table, table_path=table_path,
+                           state_partitions=state_partitions, available_now=available_now)
 
 
 LEADERBOARD_TEXT = """
