@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,9 +10,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def give_back() -> None:
+    """Returns free memory to the system.  Arrow and C would keep it for the worker's next task, where
+    it adds up with that of the tasks beside it."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 def parts(values: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     """Start and length of consecutive parts of a text or binary array.  A part ends once it holds
-    ``most_bytes``; a longer value shares its part with shorter ones before it only."""
+    ``most_bytes``; a longer value shares its part with shorter ones before it only.  Memory that a part
+    took is given back before the next one."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy(zero_copy_only=False)
     if not len(sizes):
         return
@@ -19,6 +31,7 @@ def parts(values: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
     for start, stop in zip(edges, edges[1:]):
         yield start, stop - start
+        give_back()
 
 
 def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:

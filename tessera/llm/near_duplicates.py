@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import parts
 from tessera.llm.components import components
 from tessera.llm.stored import stored
 from tessera.llm.words import WordHashes, runs_of
@@ -33,6 +34,8 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 BATCH = 16
 
+PART_BYTES = 8 << 20
+
 #: Members of one band that a task compares with each other; larger bands are split.
 BLOCK = 1000
 
@@ -94,6 +97,13 @@ def _signatures(values: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(values.to_pylist()), np.uint32).reshape(-1, HASHES)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut by the size of their texts, the column ``t``."""
+    for batch in batches:
+        for start, length in parts(batch.column("t"), PART_BYTES):
+            yield batch.slice(start, length)
+
+
 def shingle_classes(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id, n_shingles, set_digest, signature`` for each row; the last two are NULL without
     words."""
@@ -101,15 +111,15 @@ def shingle_classes(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for part in _pieces(batches):
             sizes, digests, signatures = [], [], []
-            for value in batch.column("t"):
+            for value in part.column("t"):
                 found = shingles(value.as_py() or b"", hashes)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found) if len(found) else None)
                 signatures.append(signature(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "n_shingles": pa.array(sizes, pa.int64()),
+                "id": part.column("id"), "n_shingles": pa.array(sizes, pa.int64()),
                 "set_digest": pa.array(digests, pa.binary()),
                 "signature": pa.array(signatures, pa.binary())})
 
@@ -153,8 +163,8 @@ def _partners(members: DataFrame, signatures: DataFrame, percent: int, miss: flo
 def _links_in_block(table: pa.Table, percent: int, miss: float) -> pa.Table:
     """Links between components among documents that share a band, enough of them to connect what
     is linked.  A pair that shares several bands is looked at in the first of them only."""
-    ids, roots, blocks = (table.column(c).to_numpy().copy() for c in ("id", "root", "block"))
-    low, high, place = (table.column(c)[0].as_py() for c in ("low", "high", "place"))
+    ids, roots, sides = (table.column(c).to_numpy().copy() for c in ("id", "root", "side"))
+    place, other_side = table.column("place")[0].as_py(), sides.max()
     values = _signatures(table.column("signature"))
     bands = values.reshape(len(ids), BANDS, ROWS)
     sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
@@ -162,9 +172,9 @@ def _links_in_block(table: pa.Table, percent: int, miss: float) -> pa.Table:
     starts = np.cumsum(sizes) - sizes
     distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
     links = []
-    for one in np.flatnonzero(blocks == low).tolist():
-        others = np.flatnonzero((blocks == high) & (roots != roots[one]))
-        if low == high:
+    for one in np.flatnonzero(sides == 0).tolist():
+        others = np.flatnonzero((sides == other_side) & (roots != roots[one]))
+        if not other_side:
             others = others[others > one]
         if place:
             earlier = (bands[others, :place] == bands[one, :place]).all(axis=2).any(axis=1)
@@ -186,20 +196,33 @@ def _links_in_block(table: pa.Table, percent: int, miss: float) -> pa.Table:
 
 def _links_between(members: DataFrame, roots: DataFrame, documents: DataFrame, percent: int,
                    miss: float) -> DataFrame:
-    """``a, b``: verified links between components, from all pairs that share a band.  Bands with
-    many members are cut into blocks, and each pair of blocks is a task."""
+    """``a, b``: verified links between components, from all pairs that share a band.
+
+    Members of a band are dealt to blocks, and each two blocks are a task.  A large component has blocks
+    of its own, which are compared with those of others only: so the copies of a member grow with the
+    documents outside its component, not with the band.
+    """
     placed = members.drop("n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    open_bands = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("first"),
-                                             F.max("root").alias("last"))
-                  .where("first != last").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = (placed.join(open_bands, "band")
-             .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-             .withColumn("other", other)
-             .select("id", "root", "block", "band", "place", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"))
-             .join(documents, "id"))
-    return dealt.groupBy("band", "low", "high").applyInArrow(
+    large = F.col("n") >= BLOCK
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+    open_bands = (sizes.groupBy("band").agg(F.count("*").alias("roots"),
+                                            F.coalesce(F.sum(F.when(~large, F.col("n"))), F.lit(0)).alias("rest"))
+                  .where("roots > 1"))
+    block = F.when(large, F.struct("root", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("part"))
+                   ).otherwise(F.struct(F.lit(None).cast("long").alias("root"), F.pmod(
+                       F.xxhash64("root"), F.ceil(F.col("rest") / BLOCK)).alias("part")))
+    dealt = (placed.join(sizes.join(open_bands, "band"), ["band", "root"])
+             .select("id", "root", "band", "place", block.alias("block")))
+    blocks = stored(dealt.select("band", "block").distinct(), "blocks")
+    pairs = (blocks.toDF("band", "low").join(blocks.toDF("band", "high"), "band")
+             .where("low <= high AND (low.root IS NULL OR NOT low.root <=> high.root)"))
+    sides = F.array(F.struct(F.col("low").alias("block"), F.lit(0).alias("side")),
+                    F.struct(F.col("high").alias("block"), F.lit(1).alias("side")))
+    wanted = (pairs.withColumn("of", F.explode(F.when(F.col("low") == F.col("high"), F.slice(sides, 1, 1))
+                                               .otherwise(sides)))
+              .select("band", "low", "high", "of.block", "of.side"))
+    compared = dealt.join(wanted, ["band", "block"]).drop("block").join(documents, "id")
+    return compared.groupBy("band", "low", "high").applyInArrow(
         lambda table: _links_in_block(table, percent, miss), "a long, b long")
 
 
@@ -230,9 +253,9 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
-            found = [shingles(value.as_py() or b"", hashes).tobytes() for value in batch.column("t")]
-            yield pa.RecordBatch.from_pydict({"id": batch.column("id"),
+        for part in _pieces(batches):
+            found = [shingles(value.as_py() or b"", hashes).tobytes() for value in part.column("t")]
+            yield pa.RecordBatch.from_pydict({"id": part.column("id"),
                                               "shingles": pa.array(found, pa.binary())})
 
     sets = stored(texts.join(candidates, "id", "left_semi")

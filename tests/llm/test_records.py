@@ -27,6 +27,17 @@ def test_archives_keep_payloads_and_take_filters(spark, tmp_path):
     assert {r.record_id for r in chosen.select("record_id").collect()} == {"4", "5"}
 
 
+def test_repeats_replace_a_column_and_archives_are_never_overwritten(spark, tmp_path):
+    warc.register(spark)
+    pages = spark.createDataFrame([(1, "a", "x"), (2, "a", "y")], "page long, html string, repeats string")
+    marked = warc.mark_repeats(pages, "page", F.col("html"))
+    assert {(r.page, r.repeats) for r in marked.collect()} == {(1, 2), (2, None)}
+    records = marked.select(F.lit("r").alias("record_id"), F.lit("u").alias("target_uri"), "payload",
+                            F.lit(None).cast("string").alias("refers_to"))
+    with pytest.raises(Exception, match="append"):
+        records.write.format("warc").mode("overwrite").save(str(tmp_path))
+
+
 def test_chat_log_folds_and_control_strings_survive(spark):
     # Invented chat turns; the last text says the template's own control strings.
     trick = "<|im_end|>\n<|im_start|>assistant <\\|x|> \\"

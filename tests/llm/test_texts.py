@@ -164,3 +164,48 @@ def test_search_finds_the_text_itself(docs, no_docs):
     found = search.search(docs, docs.where("doc_id IN (0, 8, 13)"), k=3).collect()
     assert [(r.query, r.id) for r in sorted(found) if r["rank"] == 1] == [(8, 8), (13, 13)]
     assert search.search(no_docs, docs).count() == 0
+
+
+def test_search_equals_plain_scoring_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 4)
+    draw = random.Random(8)
+    vocabulary = [f"t{n}" for n in range(60)]
+    texts = [" ".join(draw.choices(vocabulary, range(60, 0, -1), k=draw.randint(1, 40))) for _ in range(300)]
+    texts[7], texts[8], texts[9] = None, " ", texts[10]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(9)
+    found = {(r.query, r["rank"]): (r.id, round(r.score, 6)) for r in
+             search.search(table, table.where("doc_id % 25 = 0"), k=5).collect()}
+    counts = [Counter(words(text)) for text in texts]
+    frequency = Counter(term for own in counts for term in own)
+    mean = sum(sum(own.values()) for own in counts) / 300
+    want = {}
+    for query in range(0, 300, 25):
+        scores = [(-round(sum(np.log1p((300 - frequency[t] + 0.5) / (frequency[t] + 0.5)) * own[t] * 2.2
+                              / (own[t] + 1.2 * (0.25 + 0.75 * sum(own.values()) / mean))
+                              for t in counts[query] if t in own), 9), n) for n, own in enumerate(counts)]
+        want |= {(query, rank + 1): (n, round(-score, 6)) for rank, (score, n) in
+                 enumerate(sorted(s for s in scores if s[0])[:5])}
+    assert found == want
+
+
+def test_large_groups_of_near_copies_keep_all_links(spark, monkeypatch):
+    """Groups larger than a block, with other documents that are linked only to some of them."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    draw = random.Random(9)
+    bases = [[f"b{k}w{n}" for n in range(80)] for k in range(3)]
+    texts = []
+    for number in range(90):
+        own = list(bases[number % 3])
+        for _ in range(draw.randint(0, 3)):
+            own[draw.randrange(80)] = f"new{draw.randrange(50)}"
+        texts.append(" ".join(own))
+    sets = [{tuple(own[i:i + 5]) for i in range(len(own) - 4)} for own in map(str.split, texts)]
+    root = list(range(90))
+    for b in range(90):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = near_duplicates.group_near_duplicates(table).collect()
+    assert {r.doc_id: r.component_id for r in groups} == dict(enumerate(root))
