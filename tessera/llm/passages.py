@@ -191,7 +191,7 @@ def remove_repeated(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Returns ``docs`` with what is left of the text, its white space included, and the columns
     ``n_words`` and ``n_removed`` (words before, and removed) and ``passages`` (the repeated
-    passages: ``start`` and ``length`` in words, and ``source``, the smallest key that has them),
+    passages: ``start`` and ``length`` in words, and ``source``, a smaller key that has them),
     which replace others of these names.  Runs are looked up in the input, not in what is left of
     it.  NULL texts have no words and stay NULL; ``key`` is an integer, and rows with equal keys
     take nothing from each other.

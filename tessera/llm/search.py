@@ -16,12 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import parts
+from tessera.llm.batches import give_back, parts
 from tessera.llm.stored import stored
 from tessera.llm.words import WordHashes
 
 PART_BYTES = 16 << 20
 BLOCK = 64
+FIRST_BLOCKS = 4
+
+#: Shards of the index that a task holds at a time, on average.
+GROUP_SHARDS = 4
 K1, B = 1.2, 0.75
 
 INDEX = ("shard long, documents long, words long, ids binary, lengths binary, terms binary, "
@@ -93,16 +97,27 @@ class Shard:
         if not len(blocks):
             return blocks, blocks.astype(float)
         weight = np.repeat(weights, last - first)
-        bounds = np.bincount(self.blocks[blocks], weight * self.most[blocks])
-        open_blocks = bounds[self.blocks[blocks]] * (1 + 1e-9) >= least
-        blocks, weight = blocks[open_blocks], weight[open_blocks]
-        first, last = self.block_starts[blocks], self.block_ends[blocks]
-        postings = _ranges(first, last)
-        scores = np.bincount(self.places[postings], np.repeat(weight, last - first)
-                             * self.gains[postings], minlength=len(self.ids))
-        found = np.flatnonzero((scores > 0) & (scores >= least))
-        found = found[np.lexsort((self.ids[found], -scores[found].round(9)))[:k]]
-        return found, scores[found]
+        bounds = np.bincount(self.blocks[blocks], weight * self.most[blocks]) * (1 + 1e-9)
+        order = np.argsort(-bounds)
+        found, scores = np.zeros(0, np.int64), np.zeros(0)
+        start, size = 0, FIRST_BLOCKS
+        # The most promising blocks are opened first, so that their documents close most of the others.
+        while start < len(order) and bounds[order[start]] > 0 and bounds[order[start]] >= least:
+            chosen = np.zeros(len(bounds), bool)
+            chosen[order[start:start + size]] = True
+            own = chosen[self.blocks[blocks]]
+            first, last = self.block_starts[blocks[own]], self.block_ends[blocks[own]]
+            postings = _ranges(first, last)
+            now = np.bincount(self.places[postings], np.repeat(weight[own], last - first)
+                              * self.gains[postings], minlength=len(self.ids))
+            more = np.flatnonzero((now > 0) & (now >= least))
+            found, scores = np.r_[found, more], np.r_[scores, now[more]]
+            best = np.lexsort((self.ids[found], -scores.round(9)))[:k]
+            found, scores = found[best], scores[best]
+            if len(found) == k:
+                least = max(least, scores[-1] - 1e-9)
+            start, size = start + size, 2 * size
+        return found, scores
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -112,12 +127,13 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def search(docs: DataFrame, queries: DataFrame, key: str = "doc_id", text: str = "text",
-           k: int = 10, groups: int = 16) -> DataFrame:
+           k: int = 10) -> DataFrame:
     """``query, rank, id, score``: the ``k`` best documents for each query, ties by smaller id.
 
     ``queries`` has the columns of ``docs``; a query is the whole text of its row, each distinct term
     once.  A document without a common term is no result, and rows with equal keys are documents of
-    their own.  The shards are dealt to ``groups`` tasks, and every group meets all queries in turn.
+    their own.  A NULL text has no terms; other columns than ``key`` and ``text`` are not looked at.  The
+    shards are dealt to tasks, a few each, and every task meets all queries.
     """
     index = stored(build_index(docs, key, text), "search-index")
 
@@ -137,8 +153,9 @@ def search(docs: DataFrame, queries: DataFrame, key: str = "doc_id", text: str =
                     "query": pa.array([query.as_py()] * len(terms), pa.int64()),
                     "term": terms.view("<i8")})
 
-    total, words = index.select(F.coalesce(F.sum("documents"), F.lit(0)),
-                                F.coalesce(F.sum("words"), F.lit(0))).first()
+    total, words, shards = index.select(F.coalesce(F.sum("documents"), F.lit(0)),
+                                        F.coalesce(F.sum("words"), F.lit(0)), F.count("*")).first()
+    groups = max(1, -(-shards // GROUP_SHARDS))
     mean_length = words / max(total, 1)
 
     frequency = (index.select("terms", "starts").mapInArrow(count, "term long, n long")
@@ -155,20 +172,24 @@ def search(docs: DataFrame, queries: DataFrame, key: str = "doc_id", text: str =
         F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
 
     def answer(shards: pa.Table, asked: pa.Table) -> pa.Table:
-        opened = [Shard(row, mean_length) for row in shards.to_pylist()]
-        found = []
-        for query, terms in zip(asked.column("query"), asked.column("terms")):
-            flat = terms.values
-            order = np.argsort(flat.field("term").to_numpy().view("<u8"))
-            numbers = flat.field("term").to_numpy().view("<u8")[order]
-            weights = flat.field("weight").to_numpy()[order]
-            best: list[tuple[float, int]] = []
-            for shard in opened:
-                least = -best[k - 1][0] - 1e-9 if len(best) >= k else 0.0
+        questions, best = [], [[] for _ in range(asked.num_rows)]
+        for terms in asked.column("terms"):
+            numbers = terms.values.field("term").to_numpy().view("<u8")
+            order = np.argsort(numbers)
+            questions.append((numbers[order], terms.values.field("weight").to_numpy()[order]))
+        for row in range(shards.num_rows):
+            shard = Shard({name: shards.column(name)[row].as_py() for name in shards.column_names}, mean_length)
+            for place, (numbers, weights) in enumerate(questions):
+                own = best[place]
+                least = -own[k - 1][0] - 1e-9 if len(own) >= k else 0.0
                 places, scores = shard.best(numbers, weights, k, least)
-                best += zip((-scores).round(9).tolist(), shard.ids[places].tolist())
-                best = sorted(best)[:k]
-            found += [(query.as_py(), document, -score) for score, document in best]
+                if len(places):
+                    own += zip((-scores).round(9).tolist(), shard.ids[places].tolist())
+                    best[place] = sorted(own)[:k]
+            del shard
+            give_back()
+        found = [(query, document, -score) for query, own in zip(asked.column("query").to_pylist(), best)
+                 for score, document in own]
         columns = list(zip(*found)) or [[], [], []]
         return pa.table({"query": pa.array(columns[0], pa.int64()),
                          "id": pa.array(columns[1], pa.int64()),

@@ -257,6 +257,8 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], schema)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        if overwrite:
+            raise ValueError("archives are added to a folder: use mode('append'), or a new folder")
         now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         return WarcWriter(self.options["path"], self.options.get("date", now))
 
@@ -268,7 +270,8 @@ def register(spark: SparkSession) -> None:
 
 
 def mark_repeats(pages: DataFrame, key: str, payload: Column, min_bytes: int = 0) -> DataFrame:
-    """``pages`` with the columns ``payload`` (binary; NULL is empty) and ``repeats``: the largest
+    """``pages`` with the columns ``payload`` (binary; NULL is empty) and ``repeats``, which replace others
+    of these names: the largest
     ``key`` among rows of equal payload, NULL on the rows that have it and on all payloads under
     ``min_bytes``.
 
@@ -279,7 +282,7 @@ def mark_repeats(pages: DataFrame, key: str, payload: Column, min_bytes: int = 0
     marked = pages.withColumn("payload", body).withColumn(
         "__digest", F.when(F.octet_length("payload") >= min_bytes,
                            F.concat(F.sha2("payload", 256), F.octet_length("payload"))))
-    keepers = (marked.groupBy("__digest").agg(F.max(key).alias("repeats"), F.count("*").alias("n"))
+    keepers = (marked.groupBy("__digest").agg(F.max(key).alias("__kept"), F.count("*").alias("n"))
                .where("n > 1 AND __digest IS NOT NULL").drop("n"))
     joined = marked.join(keepers, "__digest", "left").drop("__digest")
-    return joined.withColumn("repeats", F.when(F.col("repeats") != F.col(key), F.col("repeats")))
+    return joined.withColumn("repeats", F.when(F.col("__kept") != F.col(key), F.col("__kept"))).drop("__kept")
