@@ -29,7 +29,7 @@ from tessera.llm.batches import packed_rows, parts, ranges
 from tessera.llm.stored import stored
 from tessera.llm.tokens import byte_characters, load_tokenizer, tokenizer_encoder
 
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 4 << 20
 
 # A word begins after each space that follows other characters than white space.
 _words_of = re.compile(r"(?<=\S) (?!$)").split
