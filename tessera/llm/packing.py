@@ -143,8 +143,10 @@ def pack(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text",
     Result, a row per piece: ``key``, ``start`` (the document's ids before the piece), ``length``,
     ``doc_tokens`` (ids of the whole document with its end), ``sequence_id``, ``offset`` (in the
     sequence) and ``ids`` (little-endian unsigned 32-bit integers).  Equal rows are packed like
-    any others.
+    any others.  A key named like another column of the result is an error.
     """
+    if key in dict(COLUMNS):
+        raise ValueError(f"a column of the result is named {key} too: rename the key")
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     schema = (f"key {source.schema['key'].dataType.simpleString()}, start long, length long, "
               "doc_tokens long, sequence_id long, offset long, ids binary")

@@ -96,6 +96,8 @@ def test_token_files_and_packing_keep_every_id(spark, docs, no_docs, tmp_path):
         fill[piece.sequence_id] += piece.length
     assert max(fill.values()) <= 64
     assert packing.pack(no_docs, content).count() == 0
+    with pytest.raises(ValueError, match="rename"):
+        packing.pack(docs.withColumnRenamed("doc_id", "start"), content, key="start")
 
 
 def test_cuts_cost_as_little_as_any():
