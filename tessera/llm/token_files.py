@@ -27,6 +27,21 @@ from tessera.llm.tokens import tokenizer_encoder
 MAGIC = b"TESSERA1"
 PART_BYTES = 16 << 20
 WORD = 512  # bits per entry of the directory of counts
+SORTED_AT_ONCE = 1 << 17
+
+
+def _sorted_by(ones: np.ndarray, zeros: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """Where a row's places go when those with a zero move before those with a one: parts of the row that
+    fit the processor's cache, places in the part, and the part of the new order that takes them."""
+    next_zero, next_one = 0, zeros
+    for start in range(0, len(ones), SORTED_AT_ONCE):
+        part = slice(start, start + SORTED_AT_ONCE)
+        places = np.flatnonzero(~ones[part])
+        yield part, places, slice(next_zero, next_zero + len(places))
+        next_zero += len(places)
+        places = np.flatnonzero(ones[part])
+        yield part, places, slice(next_one, next_one + len(places))
+        next_one += len(places)
 
 
 def build(ids: np.ndarray, documents: list[int], lengths: list[int]) -> bytes:
@@ -36,13 +51,15 @@ def build(ids: np.ndarray, documents: list[int], lengths: list[int]) -> bytes:
     order = order.astype(np.uint16) if digits <= 16 else order
     rows, zeros = [], []
     for digit in range(digits - 1, -1, -1):
-        ones = (order >> digit & 1).astype(bool)
+        ones = order & order.dtype.type(1 << digit) != 0
         bits = np.packbits(ones, bitorder="little")
         bits = np.r_[bits, np.zeros(-len(bits) % (WORD // 8), np.uint8)]
         counts = np.cumsum(np.bitwise_count(bits.view(np.uint64)).reshape(-1, WORD // 64).sum(axis=1))
         rows += [np.r_[0, counts].astype("<u4").tobytes(), bits.tobytes()]
-        zeros.append(len(ones) - int(ones.sum()))
-        order = np.concatenate([order[~ones], order[ones]])
+        zeros.append(len(ones) - int(np.count_nonzero(ones)))
+        before, order = order, np.empty_like(order)
+        for part, places, sorted_part in _sorted_by(ones, zeros[-1]):
+            order[sorted_part] = before[part][places]
     head = json.dumps({"ids": len(ids), "digits": digits, "documents": len(documents),
                        "zeros": zeros}).encode()
     return b"".join([MAGIC, struct.pack("<I", len(head)), head, np.array(documents, "<i8").tobytes(),
@@ -131,10 +148,10 @@ class TokenFile:
         values = np.zeros(self.size, np.uint16 if self.digits <= 16 else np.uint32)
         for row in range(self.digits - 1, -1, -1):
             ones = np.unpackbits(self.rows[row][1], count=self.size, bitorder="little").view(bool)
-            before = np.empty_like(values)
-            before[~ones] = values[:self.zeros[row]]
-            before[ones] = values[self.zeros[row]:] | values.dtype.type(1 << self.digits - 1 - row)
-            values = before
+            values[self.zeros[row]:] |= values.dtype.type(1 << self.digits - 1 - row)
+            after, values = values, np.empty_like(values)
+            for part, places, sorted_part in _sorted_by(ones, self.zeros[row]):
+                values[part][places] = after[sorted_part]
         return values.astype("<u4")
 
 

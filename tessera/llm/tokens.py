@@ -37,7 +37,8 @@ LONGEST_REMEMBERED = 64
 
 
 class Remembered(dict):
-    """Results of ``make`` by key; emptied when full, and without very long keys."""
+    """Results of ``make`` by key, without very long keys.  When full it forgets the newer half: common
+    keys come early."""
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
@@ -47,7 +48,8 @@ class Remembered(dict):
         value = self.make(key)
         if len(key) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
-                self.clear()
+                while len(self) > REMEMBERED // 2:
+                    self.popitem()
             self[key] = value
         return value
 
@@ -132,7 +134,10 @@ def tokenizer_encoder(model: bytes) -> TextEncoder:
     tokenize, characters = load_tokenizer(model).model.tokenize, byte_characters()
 
     def encode_match(match: str) -> list[int]:
-        spelled = match.encode().decode("latin-1").translate(characters)
+        if match.isascii() and match.isprintable():  # only the space has another character
+            spelled = match.replace(" ", characters[0x20])
+        else:
+            spelled = match.encode().decode("latin-1").translate(characters)
         return [token.id for token in tokenize(spelled)]
 
     return TextEncoder(encode_match)
