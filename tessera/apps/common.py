@@ -27,9 +27,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_report(df: DataFrame, path: str, mode: str, sort_by=None) -> None:
-    """A small report as one headed CSV file."""
+def write_report(df: DataFrame, path: str, mode: str, sort_by=None) -> DataFrame:
+    """A small report as one headed CSV file, and the report read back from it."""
     write_csv(df, path, mode=mode, single_file=True, sort_by=sort_by)
+    return read_csv(df.sparkSession, path, schema=df.schema, multi_line=True)
 
 
 def parse_args(argv, description: str) -> argparse.Namespace:

@@ -42,12 +42,12 @@ def run(spark: SparkSession, input_path: str, output_path: str, *,
     out = output_path.rstrip("/")
     cube = cube_report(read_records(spark, input_path)).persist()
     try:
-        write_report(cube, f"{out}/cube", mode, sort_by=cols(SHORT))
+        report = write_report(cube, f"{out}/cube", mode, sort_by=cols(SHORT))
         write_csv(marginals_of(cube), f"{out}/marginals", mode=mode, partition_by=["factor"],
                   single_file=True, sort_by=cols(["level"]))
     finally:
         cube.unpersist()
-    return cube
+    return report
 
 
 def main(argv=None) -> None:

@@ -9,6 +9,7 @@ computed twice, directly and from a population-variance cube, and reconciled.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,38 +27,36 @@ def level_stats_from_cube(records: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, input_path: str, output_path: str, *,
         mode: str = "errorifexists") -> dict[str, DataFrame]:
-    """Four scans of the records: the profile aggregate (describe and missing values), the
-    level aggregate (factor levels and level statistics), the cells and the check cube.  The
-    two small shared aggregates are cached for the run and released at its end."""
+    """Writes the reports and returns each as read back from its files, by its folder.
+
+    Four scans of the records: the profile aggregate (describe and missing values), the level
+    aggregate (factor levels and level statistics), the cells and the check cube.  The two small
+    shared aggregates are cached for the run and released at its end."""
     out = output_path.rstrip("/")
     records = read_records(spark, input_path)
+    reports = {}
+
+    def write(name: str, df: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        reports[name] = write_report(df, f"{out}/{name}", mode, sort_by=cols(sort_by) or None)
 
     row = profile_row(records).persist()
     summary = fx.level_summary(records, FACTORS, TARGET, ddof=0).persist()
     try:
-        profile = {
-            "describe": describe_from(records, row),
-            "missing": missing_from(records, row),
-            "levels": summary.select("factor", "level", "n_rows"),
-        }
-        for name, df in profile.items():
-            write_report(df, f"{out}/profile/{name}", mode)
-
-        cells = fx.cell_stats(records, FACTORS, TARGET, median="lower", ddof=0)
-        write_report(cells, f"{out}/cells", mode, sort_by=cols(FACTORS))
+        write("profile/describe", describe_from(records, row))
+        write("profile/missing", missing_from(records, row))
+        write("profile/levels", summary.select("factor", "level", "n_rows"))
+        write("cells", fx.cell_stats(records, FACTORS, TARGET, median="lower", ddof=0), FACTORS)
 
         levels = summary.select("factor", "level", "n", "mean", "variance")
-        write_report(levels, f"{out}/levels", mode, sort_by=cols(["factor", "level"]))
-
-        check = fx.reconcile(levels.select("factor", "level", "mean", "variance"),
-                             level_stats_from_cube(records).select("factor", "level", "mean",
-                                                                   "variance"),
-                             round_cols=("mean", "variance"), digits=6)
-        write_report(check, f"{out}/reconcile", mode)
+        write("levels", levels, ["factor", "level"])
+        compared = ["factor", "level", "mean", "variance"]
+        write("reconcile", fx.reconcile(levels.select(compared),
+                                        level_stats_from_cube(records).select(compared),
+                                        round_cols=("mean", "variance"), digits=6))
     finally:
         row.unpersist()
         summary.unpersist()
-    return {"cells": cells, "levels": levels, "reconcile": check, **profile}
+    return reports
 
 
 def main(argv=None) -> None:

@@ -15,9 +15,11 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.columns import col, cols, quote
 from tessera.functions.stats import finish_any, is_integral, merge_moments, moment_columns
+from tessera.operators.medians import lower_medians
 
 TARGET = "__target"
 
@@ -41,11 +43,15 @@ def cell_stats(df: DataFrame, factors: Sequence[str], target: str, *, median: st
                ddof: int = 0, singleton_variance: float | None = None) -> DataFrame:
     """Count, mean, median and variance of ``target`` per observed combination of ``factors``.
 
-    ``median="lower"`` is the value at position floor((n+1)/2) in ascending order
-    (``percentile_disc(0.5)``, an exact, mergeable aggregate holding one counter per distinct
-    value); ``"interpolated"`` is the midpoint median.  ``ddof`` 0 gives population variance.
+    ``median="lower"`` is the value at position floor((n+1)/2) in ascending order.  Whole numbers
+    take ``percentile_disc(0.5)``, an exact, mergeable aggregate holding one counter per distinct
+    value; floating measures take :func:`lower_medians`, which runs at once.  ``"interpolated"`` is
+    the midpoint median.  ``ddof`` 0 gives population variance.
     """
-    if median == "lower":
+    continuous = median == "lower" and isinstance(df.schema[target].dataType, (T.FloatType, T.DoubleType))
+    if continuous:
+        med = F.lit(None).cast(df.schema[target].dataType)
+    elif median == "lower":
         med = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {quote(target)})")
         med = med.cast(df.schema[target].dataType)
     elif median == "interpolated":
@@ -53,6 +59,11 @@ def cell_stats(df: DataFrame, factors: Sequence[str], target: str, *, median: st
     else:
         raise ValueError("median must be 'lower' or 'interpolated'")
     grouped = df.groupBy(*cols(factors)).agg(*moment_columns(df, target), med.alias("median"))
+    if continuous:
+        found = lower_medians(df, factors, target).select(
+            F.struct(*cols(factors)).alias("__cell"), F.col("median").cast(df.schema[target].dataType))
+        grouped = (grouped.drop("median").withColumn("__cell", F.struct(*cols(factors)))
+                   .join(found, "__cell", "left"))
     fin = finish_any(df, target)
     return grouped.select(
         *cols(factors),
@@ -86,6 +97,38 @@ def _grouped_moments(df: DataFrame, factors: Sequence[str], target: str,
     return group(df).agg(gid, *moment_columns(df, target))
 
 
+def explained_by_sets(df: DataFrame, factors: Sequence[str], target: str) -> DataFrame:
+    """``factors, n_cells, explained, by_chance`` for each non-empty set of factors: how much of the
+    variance of an integral ``target`` lies between the combinations of the set's levels.
+
+    ``factors`` joins the set's names with commas, ``n_cells`` counts the combinations, and ``by_chance``
+    is the share that as many random groups would explain on average.  Both shares are rounded to nine
+    decimal places, and NULL if the measure doesn't vary.
+    """
+    if not is_integral(df, target):
+        raise ValueError(f"{target} must hold whole numbers")
+    k = len(factors)
+    scored = df.where(col(target).isNotNull())
+    cube = _grouped_moments(scored, factors, target, lambda rows: rows.cube(*cols(factors)))
+    total = F.col("m_s").cast("double")
+    by_set = cube.groupBy("grouping_id").agg(
+        F.count("*").alias("n_cells"), F.sum(total * total / F.col("m_n")).alias("between"),
+        F.sum("m_n").alias("n"), F.sum("m_ss").cast("double").alias("squares"))
+    whole = by_set.where(F.col("grouping_id") == (1 << k) - 1).select(
+        F.col("n").alias("rows"), F.col("between").alias("level"),
+        F.nullif(F.col("squares") - F.col("between"), F.lit(0.0)).alias("spread"))
+    names = [(sum(_bit(i, k) for i in range(k) if not chosen & _bit(i, k)),
+              ",".join(f for i, f in enumerate(factors) if chosen & _bit(i, k)))
+             for chosen in range(1, 1 << k)]
+    sets = df.sparkSession.createDataFrame(names, "grouping_id long, factors string")
+    share = (F.col("between") - F.col("level")) / F.col("spread")
+    chance = (F.col("n_cells") - 1) / F.when(F.col("spread").isNotNull(), F.col("rows") - 1)
+    return sets.join(by_set.join(whole), "grouping_id", "left").select(
+        "factors", F.coalesce("n_cells", F.lit(0)).alias("n_cells"),
+        F.round(F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0) * share), 9).alias("explained"),
+        F.round(chance, 9).alias("by_chance"))
+
+
 def _labelled(grouped: DataFrame, df: DataFrame, factors: Sequence[str], target: str, ddof: int,
               singleton_variance: float | None, label: str) -> DataFrame:
     k = len(factors)

@@ -6,13 +6,18 @@ A purchase line has an invoice number that starts with neither ``C`` (cancellati
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.money import to_money, total_cost
 from tessera.operators.asof import latest_before
 from tessera.operators.baskets import companions
+from tessera.operators.forecasts import smoothed
+from tessera.operators.repeat_buyers import repeat_buyers
 from tessera.operators.segments import segment, share_worse
+from tessera.operators.windows import top_per_group
 from tessera.plans.invoice import lines
 from tessera.session import unique_name
 from tessera.sources.tables import create_table_as
@@ -96,6 +101,42 @@ WHERE rank <= 5
 """
 
 
+def recommend(sales: DataFrame, k: int = 10) -> DataFrame:
+    """``CustomerId, rank, StockCode, score``: up to ``k`` products that each customer never bought and
+    that go best with those they did buy.
+
+    A product adds its score as a companion (:func:`companions`) of each product that the customer
+    bought.  Only a customer's distinct products are joined, not lines, and a product has at most five
+    companions.
+    """
+    bought = sales.where(PURCHASE)
+    owned = bought.where("CustomerId IS NOT NULL").select("CustomerId", "StockCode").distinct()
+    near = companions(bought, "InvoiceNo", "StockCode").select(
+        "StockCode", "companion_code", F.col("score").cast("decimal(28,6)").alias("score"))
+    scored = (owned.join(near, "StockCode").groupBy("CustomerId", F.col("companion_code").alias("StockCode"))
+              .agg(F.sum("score").alias("score")).join(owned, ["CustomerId", "StockCode"], "left_anti"))
+    best = top_per_group(scored, ["CustomerId"], [F.desc("score"), F.asc("StockCode")], k)
+    return best.select("CustomerId", "rank", "StockCode", F.col("score").cast("double").alias("score"))
+
+
+def retail_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Products that go best with everything a customer bought, of those they never bought."""
+    return recommend(lines(spark, tables_dir), k)
+
+
+RETAIL_RECOMMENDATIONS_SQL = f"""
+WITH near AS MATERIALIZED ({RETAIL_BOUGHT_TOGETHER_SQL}),
+owned AS (SELECT DISTINCT CustomerId, StockCode FROM invoice_lines
+          WHERE CustomerId IS NOT NULL AND {PURCHASE_SQL}),
+scored AS (SELECT CustomerId, companion_code AS StockCode, SUM(CAST(score AS DECIMAL(28,6))) AS score
+           FROM owned JOIN near USING (StockCode) GROUP BY 1, 2)
+SELECT CustomerId, CAST(rank AS INTEGER) AS rank, StockCode, CAST(score AS DOUBLE) AS score
+FROM (SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY score DESC, StockCode) AS rank
+      FROM scored ANTI JOIN owned USING (CustomerId, StockCode))
+WHERE rank <= 10
+"""
+
+
 def retail_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Of the customers who first bought in a month, how many bought again in each later month, months
     without buyers included."""
@@ -158,3 +199,58 @@ SELECT CustomerId, CAST((SELECT max(day) FROM c) - day AS INTEGER) AS recency_da
        (rank() OVER (ORDER BY spend) - 1) / (SELECT COUNT(*) FROM c) AS spend_score
 FROM c
 """
+
+
+def weekly_units(sales: DataFrame) -> DataFrame:
+    """``StockCode, units``: units sold of each product in every week from its first sale on, oldest first.
+    The last week ends on the latest day of all sales, and a line delivered again counts once."""
+    once = (sales.where(PURCHASE).drop("batch_date").distinct()
+            .select("StockCode", "Quantity", F.to_date("InvoiceDate").alias("day")))
+    latest = sales.where(PURCHASE).agg(F.to_date(F.max("InvoiceDate")).alias("latest"))
+    weeks = (once.join(latest).groupBy("StockCode", F.expr("datediff(latest, day) div 7").alias("ago"))
+             .agg(F.sum("Quantity").alias("units")))
+    by_age = weeks.groupBy("StockCode").agg(
+        F.max("ago").alias("oldest"), F.map_from_entries(F.collect_list(F.struct("ago", "units"))).alias("sold"))
+    return by_age.select("StockCode", F.expr(
+        "transform(sequence(oldest, 0L, -1L), ago -> coalesce(sold[ago], 0L))").alias("units"))
+
+
+def retail_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product expected next week, and how far such forecasts were off."""
+    return smoothed(weekly_units(lines(spark, tables_dir)), "units").select(
+        "StockCode", F.size("units").alias("n_weeks"), "smoothing", "forecast", "mean_error")
+
+
+RETAIL_DEMAND_FORECAST_SQL = f"""
+WITH RECURSIVE l AS (SELECT DISTINCT * EXCLUDE (batch_date) FROM invoice_lines WHERE {PURCHASE_SQL}),
+w AS (SELECT StockCode, ((SELECT max(CAST(InvoiceDate AS DATE)) FROM l) - CAST(InvoiceDate AS DATE)) // 7 AS ago,
+             SUM(Quantity) AS units FROM l GROUP BY 1, 2),
+g AS (SELECT StockCode, unnest(generate_series(0, max(ago))) AS ago FROM w GROUP BY 1),
+u AS (SELECT StockCode, ago, CAST(COALESCE(units, 0) AS DOUBLE) AS units FROM g LEFT JOIN w USING (StockCode, ago)),
+s AS (SELECT StockCode, a / 10 AS a, ago, units AS level, 0.0::DOUBLE AS squares, 0.0::DOUBLE AS off, 1 AS n
+      FROM u JOIN (SELECT StockCode, max(ago) AS ago FROM g GROUP BY 1) USING (StockCode, ago), range(1, 10) t(a)
+      UNION ALL
+      SELECT StockCode, a, u.ago, a * units + (1 - a) * level, squares + (units - level) ** 2,
+             off + abs(units - level), n + 1
+      FROM s JOIN u USING (StockCode) WHERE u.ago = s.ago - 1),
+f AS (SELECT *, min(squares) OVER (PARTITION BY StockCode) AS best FROM s WHERE ago = 0)
+SELECT StockCode, CAST(n AS INTEGER) AS n_weeks, a AS smoothing, level AS forecast,
+       round(off / NULLIF(n - 1, 0), 6) AS mean_error
+FROM f WHERE squares < best + 0.000001
+QUALIFY row_number() OVER (PARTITION BY StockCode ORDER BY a) = 1
+"""
+
+
+def retail_repeat_buyers(spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2011, 7, 1),
+                         horizon: timedelta = timedelta(days=90)) -> DataFrame:
+    """How likely each customer was to buy again after ``cutoff``, and whether they did."""
+    return repeat_buyers(lines(spark, tables_dir).where(PURCHASE), "CustomerId", "InvoiceNo", "InvoiceDate",
+                         cutoff, horizon).withColumnRenamed("again", "bought_again")
+
+
+BOUGHT_AGAIN_SQL = f"""
+SELECT CustomerId, max(InvoiceDate) >= '2011-07-01' AS bought_again
+FROM (SELECT * FROM invoice_lines WHERE InvoiceDate < TIMESTAMP '2011-07-01' + INTERVAL 90 DAY)
+WHERE CustomerId IS NOT NULL AND {PURCHASE_SQL}
+GROUP BY 1 HAVING min(InvoiceDate) < '2011-07-01'
+"""

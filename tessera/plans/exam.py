@@ -7,6 +7,8 @@ row counts, repeated rows included; NULL scores are ignored.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -353,3 +355,22 @@ def exam_adjusted_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """By how many points each level of each factor raises or lowers math_score, the other factors held
     equal."""
     return adjusted_effects(exams(spark, tables_dir), FACTORS, TARGET)
+
+
+def exam_factor_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the differences in math_score each combination of factors explains."""
+    return fx.explained_by_sets(exams(spark, tables_dir), FACTORS, TARGET)
+
+
+def _explained_sql(chosen: list[str]) -> str:
+    names = ", ".join(chosen)
+    return (f"SELECT '{','.join(chosen)}' AS factors, COUNT(*) AS n_cells, "
+            f"round(1 - SUM(w) / NULLIF(MAX(t), 0), 9) AS explained, "
+            f"round((COUNT(*) - 1) / CASE WHEN MAX(t) > 0 THEN SUM(n) - 1 END, 9) AS by_chance "
+            f"FROM (SELECT COUNT(*) AS n, VAR_POP(math_score) * COUNT(*) AS w FROM s GROUP BY {names}), "
+            f"(SELECT VAR_POP(math_score) * COUNT(*) AS t FROM s)")
+
+
+EXAM_FACTOR_IMPORTANCE_SQL = (
+    "WITH s AS (SELECT * FROM exam_scores WHERE math_score IS NOT NULL) " + " UNION ALL ".join(
+        _explained_sql(list(chosen)) for size in range(1, 6) for chosen in combinations(FACTORS, size)))

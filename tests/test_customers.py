@@ -1,11 +1,14 @@
 """Customer behaviour: queries against SQL, and what SQL can't state by its laws."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.baskets import companions
 from tessera.operators.effects import adjusted_effects
+from tessera.operators.repeat_buyers import repeat_buyers
 from tessera.operators.segments import segment
 from tessera.plans import customers, exam, route
 from tests.oracle import assert_matches
@@ -13,6 +16,9 @@ from tests.oracle import assert_matches
 CASES = [
     (customers.retail_bought_together, customers.RETAIL_BOUGHT_TOGETHER_SQL),
     (customers.retail_cohort_retention, customers.RETAIL_COHORT_RETENTION_SQL),
+    (customers.retail_recommendations, customers.RETAIL_RECOMMENDATIONS_SQL),
+    (customers.retail_demand_forecast, customers.RETAIL_DEMAND_FORECAST_SQL),
+    (exam.exam_factor_importance, exam.EXAM_FACTOR_IMPORTANCE_SQL),
     (route.route_yearly_changes, route.ROUTE_YEARLY_CHANGES_SQL),
 ]
 
@@ -91,3 +97,30 @@ def test_few_different_rows_make_few_segments(spark):
     assert {row.segment for row in segment(rows, ["x", "y"], 3).collect()} == {0, 1, 2}
     assert {row.segment for row in segment(rows, ["x", "y"], 5).collect()} == {0, 1, 2}
     assert segment(rows.limit(0), ["x", "y"]).count() == 0
+
+
+def test_repeat_buyers(spark, sf001):
+    found = customers.retail_repeat_buyers(spark, sf001)
+    assert_matches(found.drop("probability"), sf001, customers.BOUGHT_AGAIN_SQL)
+    rows = found.collect()
+    share = sum(row.bought_again for row in rows) / len(rows)
+    squares = [(row.probability - row.bought_again) ** 2 for row in rows]
+    assert sum(squares) / len(rows) <= 0.8 * share * (1 - share)
+
+
+def test_repeat_buyers_do_not_depend_on_later_sales(spark):
+    day = datetime(2020, 1, 1)
+    sales = [(n % 40, f"i{n}", day + timedelta(days=(n * n) % (90 if n % 4 else 25))) for n in range(120)]
+    later = [(n, f"later{n}", day + timedelta(days=65)) for n in range(0, 40, 3)]
+
+    def judged(rows):
+        table = spark.createDataFrame(rows, "c int, i string, t timestamp_ntz")
+        return {row.c: (row.probability, row.again) for row in repeat_buyers(
+            table, "c", "i", "t", day + timedelta(days=60), timedelta(days=30)).collect()}
+
+    past = [row for row in sales if row[2] < day + timedelta(days=60)]
+    before, after = judged(past), judged(past + later)
+    assert {c: round(p, 9) for c, (p, _) in before.items()} == {c: round(p, 9) for c, (p, _) in after.items()}
+    assert not any(again for _, again in before.values()) and any(again for _, again in after.values())
+    assert judged([(1, "a", day + timedelta(days=50)), (None, "b", day)]) == {1: (0.5, False)}
+    assert judged([]) == {}
