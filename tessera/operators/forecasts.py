@@ -37,8 +37,9 @@ def smoothed(df: DataFrame, series: str, weights: Sequence[float] = TENTHS) -> D
     values = F.transform(col(series), lambda value: value.cast("double"))
     tried = F.array(*[F.struct(F.lit(weight).alias("smoothing"), _follow(values, weight).alias("end"))
                       for weight in weights])
+    # The difference is compared, as a millionth added to a very large sum is lost.
     least = F.array_min(F.transform("__tried", lambda run: run["end"]["squares"]))
-    best = F.filter("__tried", lambda run: run["end"]["squares"] < F.col("__least") + 0.000001)[0]
+    best = F.filter("__tried", lambda run: run["end"]["squares"] - F.col("__least") < 0.000001)[0]
     errors = F.nullif(F.size(col(series)) - 1, F.lit(0))
     return (df.withColumn("__tried", tried).withColumn("__least", least).withColumn("__best", best)
             .withColumns({"smoothing": F.col("__best.smoothing"), "forecast": F.col("__best.end.level"),

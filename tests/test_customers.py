@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.baskets import companions
 from tessera.operators.effects import adjusted_effects
+from tessera.operators.forecasts import smoothed
 from tessera.operators.repeat_buyers import repeat_buyers
 from tessera.operators.segments import segment
 from tessera.plans import customers, exam, route
@@ -43,6 +44,12 @@ def test_large_basket_pairs_every_two_items(spark):
     assert counts == {f"{n:03}": 199 for n in range(200)} | {"x": 1, "y": 1}
 
 
+def test_forecast_of_large_values(spark):
+    series = spark.createDataFrame([([0, 10**7, 0, 10**7],), ([10**9, 10**9],)], "units array<bigint>")
+    found = sorted((row.smoothing, round(row.forecast, 3)) for row in smoothed(series, "units").collect())
+    assert found == [(0.1, 1e9), (0.3, 4470000.0)]
+
+
 def check_laws(table, effects, factors, target):
     """Effects balance within factors, and no level has a surplus left."""
     effect = {(row.factor, row.level): row.effect for row in effects}
