@@ -1,67 +1,40 @@
 """Each customer's country over time, corrected by every file of invoice lines that arrives.
 
-The state of a customer is the country at each moment they bought something.  A file changes only the
-state of its own customers, and their periods are written anew; a late line so corrects periods long past.
+The stream stores the country at each moment a customer bought something.  A file adds only the moments it
+has lines of, however long a customer's history is.  Periods of unchanged country are read from the stored
+moments, so a late line corrects periods long past.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tessera.streaming.versions import publish_changes
-
-MOMENT = "CustomerId bigint, InvoiceDate timestamp_ntz, Country string"
-PERIODS = "CustomerId bigint, Country string, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
+from tessera.streaming.versions import publish_parts
 
-def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per customer and time of each Arrow batch, with the lowest country by code point."""
-    for batch in batches:
-        lowest = (pa.Table.from_batches([batch]).sort_by("Country")
-                  .group_by(["CustomerId", "InvoiceDate"], use_threads=False).aggregate([("Country", "first")])
-                  .select(["CustomerId", "InvoiceDate", "Country_first"])
-                  .rename_columns(["CustomerId", "InvoiceDate", "Country"]))
-        yield from lowest.to_batches()
-
-
-def corrected(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds moments to a customer's state and returns all their periods of unchanged country."""
-    known = dict(zip(*state.get)) if state.exists else {}
-    for frame in frames:
-        times = frame["InvoiceDate"].astype("datetime64[us]").astype("int64")
-        for time, country in zip(times.tolist(), frame["Country"]):
-            known[time] = min(country, known.get(time, country))
-    times = sorted(known)
-    countries = [known[time] for time in times]
-    state.update((times, countries))
-    starts = [n for n in range(len(times)) if not n or countries[n] != countries[n - 1]]
-    valid_from = pd.Series(pd.to_datetime([times[n] for n in starts], unit="us"))
-    yield pd.DataFrame({"CustomerId": key[0], "Country": [countries[n] for n in starts],
-                        "valid_from": valid_from, "valid_to": valid_from.shift(-1)})
+PERIODS = """
+SELECT CustomerId, Country, InvoiceDate AS valid_from,
+       lead(InvoiceDate) OVER (PARTITION BY CustomerId ORDER BY InvoiceDate) AS valid_to
+FROM (SELECT *, lag(Country) OVER (PARTITION BY CustomerId ORDER BY InvoiceDate) AS before
+      FROM (SELECT CustomerId, InvoiceDate, min(Country) AS Country FROM {parts} GROUP BY CustomerId, InvoiceDate))
+WHERE before IS NULL OR before <> Country
+"""
 
 
-def country_periods(lines: DataFrame) -> DataFrame:
-    """From a stream of lines, the periods of each customer that a batch touches.  A period starts where
-    the country differs from the moment before; ``valid_to`` is the start of the next one."""
-    known = lines.where("CustomerId IS NOT NULL").select("CustomerId", "InvoiceDate", "Country")
-    return (known.mapInArrow(moments, MOMENT).groupBy("CustomerId").applyInPandasWithState(
-        corrected, PERIODS, "times array<bigint>, countries array<string>", "update",
-        GroupStateTimeout.NoTimeout))
+def country_moments(lines: DataFrame) -> DataFrame:
+    """The country of each customer at each time of their lines, the lowest by code point if these differ."""
+    return (lines.where("CustomerId IS NOT NULL").groupBy("CustomerId", "InvoiceDate")
+            .agg(F.min("Country").alias("Country")))
 
 
 def customer_history_query(spark: SparkSession, source_dir: str, schema: T.StructType, *, checkpoint: str,
                            table: str, table_path: str, files_per_trigger: int = 1,
                            state_partitions: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the stream of files; the view ``table`` holds the periods of all customers after each one."""
+    """Start the stream of files; the view ``table`` holds the periods of all customers after each one.
+    A period starts where the country differs from the moment before; ``valid_to`` is the start of the next."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(files_per_trigger))
               .parquet(source_dir))
-    return publish_changes(country_periods(stream), ["CustomerId"], checkpoint=checkpoint, table=table,
-                           table_path=table_path, state_partitions=state_partitions,
-                           available_now=available_now)
+    return publish_parts(stream, country_moments, PERIODS, checkpoint=checkpoint, table=table,
+                         table_path=table_path, state_partitions=state_partitions, available_now=available_now)

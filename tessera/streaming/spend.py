@@ -1,9 +1,8 @@
 """Running daily spend per customer over a stream of daily invoice files.
 
 Files are read one per micro-batch under a schema taken from a batch read.  No day is ever closed, as a
-late line updates its earlier day, so the state grows with the number of customer-days.  After every
-micro-batch only the customer-days that it changed are written; a view always shows the whole result, so
-SQL can query it while the stream runs.  The checkpoint records which files were consumed, so a
+late line updates its earlier day.  Every micro-batch writes what it adds to the customer-days it has lines
+of; a view always shows the whole result, so SQL can query it while the stream runs.  The checkpoint records which files were consumed, so a
 restarted query counts each file once.
 """
 
@@ -14,8 +13,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.columns import quote
-from tessera.operators.timeseries import windowed_spend
-from tessera.streaming.versions import publish_changes
+from tessera.operators.timeseries import windowed_costs
+from tessera.streaming.versions import publish_parts
+
+SPEND = """
+SELECT CustomerId, window_start, window_end, CAST(sum(cost) AS DOUBLE) AS total_cost
+FROM {parts} GROUP BY CustomerId, window_start, window_end
+"""
 
 
 def spend_stream_query(spark: SparkSession, source_dir: str, schema: T.StructType, *,
@@ -26,9 +30,9 @@ def spend_stream_query(spark: SparkSession, source_dir: str, schema: T.StructTyp
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", int(files_per_trigger))
               .parquet(source_dir))
-    return publish_changes(windowed_spend(stream, duration=duration), ["CustomerId", "window_start"],
-                           checkpoint=checkpoint, table=table, table_path=table_path,
-                           state_partitions=state_partitions, available_now=available_now)
+    return publish_parts(stream, lambda lines: windowed_costs(lines, duration=duration), SPEND,
+                         checkpoint=checkpoint, table=table, table_path=table_path,
+                         state_partitions=state_partitions, available_now=available_now)
 
 
 LEADERBOARD_TEXT = """

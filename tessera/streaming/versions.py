@@ -1,13 +1,14 @@
 """Tables that a stream keeps correcting.
 
-A batch changes the rows of some keys only, so it adds their new rows as a version of its own and leaves
-all other rows alone.  A view shows the newest version of each key, at any time.  A version is named
-after its batch: one that is run again after a failure replaces what it wrote before.
+Each batch is summed up on its own and written as a part, and all other parts are left alone.  A view puts
+the parts together, so it shows the whole result at any time.  What a batch costs follows its own lines, not
+what came before it.  A part is named after its batch: one that is run again after a failure replaces what it
+wrote before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,43 +18,39 @@ from tessera.columns import quote
 from tessera.sources.tables import create_external_table, sql_string
 
 
-def _create(spark: SparkSession, table: str, schema: T.StructType, keys: Sequence[str], path: str) -> None:
-    """The table of versions and the view ``table``, unless they are there."""
-    versions = f"{table}_versions"
-    if not spark.catalog.tableExists(quote(versions)):
-        create_external_table(spark, versions, T.StructType([*schema, T.StructField("version", T.LongType())]),
-                              path, fmt="parquet", partition_by=["version"])
-    names = ", ".join(map(quote, schema.names))
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {quote(table)} AS SELECT {names} FROM (SELECT *, max(version) OVER "
-              f"(PARTITION BY {', '.join(map(quote, keys))}) AS newest FROM {quote(versions)}) "
-              "WHERE version = newest")
+def _create(spark: SparkSession, table: str, schema: T.StructType, result: str, path: str) -> None:
+    """The table of parts and the view ``table``, unless they are there."""
+    parts = f"{table}_parts"
+    if not spark.catalog.tableExists(quote(parts)):
+        create_external_table(spark, parts, T.StructType([*schema, T.StructField("part", T.LongType())]),
+                              path, fmt="parquet", partition_by=["part"])
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {quote(table)} AS {result.format(parts=quote(parts))}")
 
 
-def publish_changes(changes: DataFrame, keys: Sequence[str], *, checkpoint: str, table: str,
-                    table_path: str, state_partitions: int | None = None,
-                    available_now: bool = True) -> StreamingQuery:
-    """Starts a stream whose batches hold all rows of the ``keys`` they change; the view ``table`` always
-    shows the whole result.
+def publish_parts(lines: DataFrame, summed: Callable[[DataFrame], DataFrame], result: str, *, checkpoint: str,
+                  table: str, table_path: str, state_partitions: int | None = None,
+                  available_now: bool = True) -> StreamingQuery:
+    """Starts a stream that writes ``summed`` of each batch of ``lines``; the view ``table`` always shows
+    ``result``, a query that merges the rows of all ``{parts}``.
 
-    ``state_partitions`` fixes the number of state-store partitions at the first start (it is then stored
-    in the checkpoint); the session setting is restored afterwards.
+    ``state_partitions`` is the number of partitions that a batch is grouped in; the session setting is
+    restored afterwards.
     """
-    spark = changes.sparkSession
-    _create(spark, table, changes.schema, keys, table_path)
+    spark = lines.sparkSession
+    _create(spark, table, summed(lines).schema, result, table_path)
 
-    def add(batch: DataFrame, version: int) -> None:
-        folder = f"{table_path}/version={version}"
-        batch.write.mode("overwrite").parquet(folder)
-        batch.sparkSession.sql(f"ALTER TABLE {quote(table + '_versions')} ADD IF NOT EXISTS "
-                               f"PARTITION (version = {version}) LOCATION {sql_string(folder)}")
+    def add(batch: DataFrame, number: int) -> None:
+        folder = f"{table_path}/part={number}"
+        summed(batch).write.mode("overwrite").parquet(folder)
+        batch.sparkSession.sql(f"ALTER TABLE {quote(table + '_parts')} ADD IF NOT EXISTS "
+                               f"PARTITION (part = {number}) LOCATION {sql_string(folder)}")
 
     setting = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(setting)
     if state_partitions:
         spark.conf.set(setting, str(int(state_partitions)))
     try:
-        writer = (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(add))
+        writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
         return (writer.trigger(availableNow=True) if available_now else writer).start()
     finally:
         spark.conf.set(setting, previous)

@@ -54,3 +54,15 @@ def test_spend_stream_writes_changed_days_only(deliver):
              table.withColumn("day", F.dayofmonth("window_start")).collect()}
     assert found == {(1, 3): 3.0, (1, 4): 6.0, (None, 4): 6.0}
     assert written.count() == 2
+
+
+def test_a_file_costs_its_own_lines_only(deliver, tmp_path):
+    deliver(customer_history_query, "own_history_of_test", [(1, n, "Oz" if n % 2 else "Ix") for n in range(1, 20)])
+    table, written = deliver(customer_history_query, "own_history_of_test", [(1, 25, "Ut")])
+    assert table.count() == 20 and written.count() == 1
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_spend_stream_keeps_no_state(deliver, tmp_path):
+    deliver(spend_stream_query, "own_spend_of_test", [(1, 3, "Oz")])
+    assert not (tmp_path / "checkpoint" / "state").exists()
