@@ -212,9 +212,10 @@ def exam_marginal_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def exam_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records written as one headed CSV, read back as text, ids and scores cast to integers."""
+    """Records written as one headed CSV, read back as text, ids and scores cast to integers.  The task
+    that writes the file reads the compressed table itself, which is far smaller than its shuffled rows."""
     path = scratch_path(spark, "exam-csv")
-    write_csv(exams(spark, tables_dir), path, mode="overwrite", single_file=True)
+    write_csv(exams(spark, tables_dir).coalesce(1), path, mode="overwrite")
     text = read_csv(spark, path)
     return cast_columns(text, {"student_id": "bigint", **{s: "int" for s in SCORES}})
 

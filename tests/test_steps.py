@@ -61,6 +61,39 @@ def test_each_file_sorted_without_global_sort(spark, sf001):
         assert keys == sorted(keys)
 
 
+def test_sorted_files_are_written_by_tasks_of_bounded_size(spark):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    out = os.path.join(fresh("sorted"), "t")
+    rows = spark.range(0, 200000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "1m")
+    try:
+        write_sorted_within_partitions(rows, out, [F.col("text")])
+    finally:
+        spark.conf.set(setting, previous)
+    files = data_files(out, ".parquet")
+    assert len(files) > 1 and spark.read.parquet(out).exceptAll(rows).count() == 0
+    assert sum(pq.ParquetFile(f).metadata.num_rows for f in files) == 200000
+
+
+def test_lines_are_dealt_out_before_repeats_are_removed(spark, sf0001):
+    plan = plan_of(invoice.invoice_exact_dedup(spark, sf0001))
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_exam_csv_is_written_without_a_shuffle(spark, sf0001, monkeypatch):
+    written = []
+
+    def write(df, path, **options):
+        written.append((plan_of(df), df.rdd.getNumPartitions(), options.get("single_file")))
+        write_csv(df, path, **options)
+
+    monkeypatch.setattr(exam, "write_csv", write)
+    exam.exam_csv_roundtrip(spark, sf0001)
+    (plan, partitions, shuffled), = written
+    assert "Exchange" not in plan and partitions == 1 and not shuffled
+
+
 def test_single_headed_csv_and_overwrite(spark, sf0001):
     out = os.path.join(fresh("csv"), "t")
     df = read_table(spark, sf0001, "exam_scores")
