@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -190,6 +191,24 @@ def test_search_equals_plain_scoring_over_many_shards(spark, monkeypatch):
     assert found == want
 
 
+def test_search_meets_queries_in_blocks(spark, monkeypatch):
+    """No row that a task takes holds all queries, and the blocks find what one block does."""
+    draw = random.Random(4)
+    texts = [" ".join(f"t{int(draw.expovariate(0.05))}" for _ in range(30)) for _ in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    whole = sorted(search.search(table, table).collect())
+    packed, pack = spark.sparkContext.accumulator(0), search.pack_questions
+
+    def counted(rows):
+        packed.add(1)
+        return pack(rows)
+
+    monkeypatch.setattr(search, "pack_questions", counted)
+    monkeypatch.setattr(search, "QUERY_TERMS", 500)
+    assert sorted(search.search(table, table).collect()) == whole
+    assert packed.value > 5
+
+
 def test_large_groups_of_near_copies_keep_all_links(spark, monkeypatch):
     """Groups larger than a block, with other documents that are linked only to some of them."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 5)
