@@ -22,6 +22,9 @@ from tessera.llm.words import WordHashes, runs_of
 
 PART_BYTES = 12 << 20
 
+#: The edges of a part are sorted in so many shares, which bounds the memory that sorting takes.
+SHARES = 4
+
 #: Edges travel as the low bytes of their fingerprints.  With the group they are in, this tells
 #: apart the edges of a group of any usual size.
 EDGE_BYTES = 7
@@ -80,30 +83,35 @@ def _repeated_edges(texts: DataFrame, window: int) -> DataFrame:
                          for text in part.column("text").cast(pa.binary()).fill_null(b"").to_pylist()]
                 ids = np.repeat(part.column("id").to_numpy(), list(map(len, found)))
                 edges = np.concatenate(found)
-                order, owners, first = first_owners(edges, ids)
-                late = order[ids[order] > owners]
-                sources = owners[ids[order] > owners]
-                sent, owners = edges[order[first]], owners[first]
-                bucket = (sent % np.uint64(buckets)).astype(np.int64)
-                by_bucket = np.lexsort((owners, bucket))
-                edges_of = np.split(by_bucket, np.searchsorted(bucket[by_bucket],
-                                                               np.arange(1, buckets)))
-                rows = [(k, _packed(sent[rows]), owners[rows].tobytes(), None)
-                        for k, rows in enumerate(edges_of) if len(rows)]
-                if len(late):
-                    rows.append((int(late[0]) % buckets, _packed(edges[late]), ids[late].tobytes(),
-                                 sources.tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, kind) for column, kind in zip(
-                            zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                        ["bucket", "edges", "ids", "sources"])
+                del found
+                share = (edges % np.uint64(buckets)).astype(np.int32) % SHARES
+                for number in range(SHARES):
+                    own = share == number
+                    yield from send(edges[own], ids[own])
+
+    def send(edges: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order, owners, first = first_owners(edges, ids)
+        repeats = ids[order] > owners
+        late, sources = order[repeats], owners[repeats]
+        sent, owners = edges[order[first]], owners[first]
+        bucket = (sent % np.uint64(buckets)).astype(np.int64)
+        by_bucket = np.lexsort((owners, bucket))
+        edges_of = np.split(by_bucket, np.searchsorted(bucket[by_bucket], np.arange(1, buckets)))
+        rows = [(k, _packed(sent[rows]), owners[rows].tobytes(), None)
+                for k, rows in enumerate(edges_of) if len(rows)]
+        if len(late):
+            rows.append((int(late[0]) % buckets, _packed(edges[late]), ids[late].tobytes(),
+                         sources.tobytes()))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(
+                    zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+                ["bucket", "edges", "ids", "sources"])
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = table.select(["edges", "ids", "sources"]).to_pylist()
-        edges, ids, known = ([_unpacked(row["edges"]) for row in rows],
-                             [np.frombuffer(row["ids"], np.int64) for row in rows],
-                             [row["sources"] for row in rows])
+        edges, ids, known = ([value.as_buffer() for value in table.column(name)]
+                             for name in ("edges", "ids", "sources"))
+        edges, ids = list(map(_unpacked, edges)), [np.frombuffer(own, np.int64) for own in ids]
         open_edges = np.concatenate([_unpacked(b""), *(
             e for e, source in zip(edges, known) if source is None)])
         open_ids = np.concatenate([np.zeros(0, np.int64), *(

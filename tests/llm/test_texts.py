@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -209,6 +210,20 @@ def test_search_meets_queries_in_blocks(spark, monkeypatch):
     assert packed.value > 5
 
 
+def test_passages_sort_edges_in_shares(monkeypatch):
+    """Sorting never takes all edges of a part at once."""
+    taken, first_owners = [], passages.first_owners
+    monkeypatch.setattr(passages, "first_owners", lambda *a: taken.append(len(a[0])) or first_owners(*a))
+    frame = MagicMock()
+    frame.sparkSession.conf.get.return_value = "8"
+    passages._repeated_edges(frame, 3)
+    deal = frame.mapInArrow.call_args.args[0]
+    text = " ".join(f"w{n}" for n in range(4000))
+    rows = list(deal(iter([pa.RecordBatch.from_pydict({"id": [1, 2], "text": [text, text]})])))
+    assert sum(taken) == 2 * 3998 and max(taken) < 4000
+    assert sum(len(edges.as_py()) for batch in rows for edges in batch.column("edges")) == 7 * sum(taken)
+
+
 def test_large_groups_of_near_copies_keep_all_links(spark, monkeypatch):
     """Groups larger than a block, with other documents that are linked only to some of them."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 5)
