@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.money import line_cost, total_cost
 from tessera.operators import factors as fx
 from tessera.operators.custom import lookup_array, salted_aggregate, two_level_moments
 from tessera.operators.features import weekday_pipeline
@@ -262,3 +263,15 @@ def test_describe_writes_extreme_floats_in_full(spark):
     assert (rows["a"]["min"], rows["a"]["max"]) == ("1" + "0" * 25, "NaN")
     assert (rows["b"]["min"], rows["b"]["max"]) == ("-0." + "0" * 19 + "1", "0")
     assert (rows["c"]["min"], rows["c"]["max"]) == ("12345678.25", "15000000")
+
+
+def test_costs_of_whole_cents_are_added_as_whole_numbers(spark):
+    rows = [("a", 0.29, 3), ("a", -1.15, 7), ("a", None, 2), ("b", 1.005, 1), ("b", 2.5, -4), ("c", 9e15, 2**31 - 1),
+            ("c", 0.01, 1), ("d", None, 1), ("e", 999999.99, 1), ("e", 1000000.01, 1), ("f", 4.35, None)]
+    lines = spark.createDataFrame(rows, "k string, UnitPrice double, Quantity int")
+    found = lines.groupBy("k").agg(total_cost().alias("cost"), F.sum(line_cost()).alias("expected"))
+    assert all(row.cost == row.expected for row in found.collect())
+    assert dict(found.select("k", F.col("cost").cast("string")).collect()) == {
+        "a": "-7.18", "b": "-8.99", "c": "19327352823000000000000000.01", "d": None, "e": "2000000.00", "f": None}
+    plan = lines.groupBy("k").agg(total_cost())._jdf.queryExecution().executedPlan().toString()
+    assert "as bigint)" in plan
