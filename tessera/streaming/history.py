@@ -35,6 +35,6 @@ def customer_history_query(spark: SparkSession, source_dir: str, schema: T.Struc
     """Start the stream of files; the view ``table`` holds the periods of all customers after each one.
     A period starts where the country differs from the moment before; ``valid_to`` is the start of the next."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", int(files_per_trigger))
-              .parquet(source_dir))
+              .parquet(source_dir).select("CustomerId", "InvoiceDate", "Country"))
     return publish_parts(stream, country_moments, PERIODS, checkpoint=checkpoint, table=table,
                          table_path=table_path, state_partitions=state_partitions, available_now=available_now)

@@ -29,7 +29,7 @@ def spend_stream_query(spark: SparkSession, source_dir: str, schema: T.StructTyp
     """Start the stream; the view ``table`` holds the running result after each batch."""
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", int(files_per_trigger))
-              .parquet(source_dir))
+              .parquet(source_dir).select("CustomerId", "InvoiceDate", "UnitPrice", "Quantity"))
     return publish_parts(stream, lambda lines: windowed_costs(lines, duration=duration), SPEND,
                          checkpoint=checkpoint, table=table, table_path=table_path,
                          state_partitions=state_partitions, available_now=available_now)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.sources.schemas import INVOICE_LINES
+from tessera.streaming import history, spend
 from tessera.streaming.history import customer_history_query
 from tessera.streaming.spend import spend_stream_query
 from tessera.streaming.versions import run_until_caught_up
@@ -66,3 +67,11 @@ def test_a_file_costs_its_own_lines_only(deliver, tmp_path):
 def test_spend_stream_keeps_no_state(deliver, tmp_path):
     deliver(spend_stream_query, "own_spend_of_test", [(1, 3, "Oz")])
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+@pytest.mark.parametrize("module,start,names", [
+    (spend, spend_stream_query, ["CustomerId", "InvoiceDate", "UnitPrice", "Quantity"]),
+    (history, customer_history_query, ["CustomerId", "InvoiceDate", "Country"])])
+def test_streams_read_only_the_columns_they_use(spark, tmp_path, monkeypatch, module, start, names):
+    monkeypatch.setattr(module, "publish_parts", lambda lines, *rest, **options: lines.columns)
+    assert start(spark, str(tmp_path), INVOICE_LINES, checkpoint="", table="", table_path="") == names
