@@ -1,11 +1,15 @@
 """Customer behaviour: queries against SQL, and what SQL can't state by its laws."""
 
+from collections import Counter
 from datetime import datetime, timedelta
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import baskets
 from tessera.operators.baskets import companions
 from tessera.operators.effects import adjusted_effects
 from tessera.operators.forecasts import smoothed
@@ -44,6 +48,31 @@ def test_large_basket_pairs_every_two_items(spark):
     assert counts == {f"{n:03}": 199 for n in range(200)} | {"x": 1, "y": 1}
 
 
+def test_tasks_count_pairs_of_many_baskets_at_a_time(monkeypatch):
+    rng = np.random.default_rng(1)
+    rows = [sorted(rng.choice(list("abcdefghijkl"), size, replace=False).tolist()) for size in rng.integers(0, 9, 300)]
+    splits = [int(rng.integers(0, max(len(row), 1))) for row in rows]
+    expected = Counter(pair for row, split in zip(rows, splits) for pair in
+                       (product(row[:split], row[split:]) if split else combinations(row, 2)))
+    batches = [pa.RecordBatch.from_pydict({"items": pa.array(rows[n:n + 50], pa.list_(pa.string())),
+                                           "split": pa.array(splits[n:n + 50], pa.int64())})
+               for n in range(0, 300, 50)]
+    assert sum(batch.num_rows for batch in baskets._count_pairs(iter(batches))) == len(expected)
+    monkeypatch.setattr(baskets, "LISTED", 40)
+    monkeypatch.setattr(baskets, "HELD", 30)
+    found = Counter()
+    for batch in baskets._count_pairs(iter(batches)):
+        for row in batch.to_pylist():
+            found[row["a"], row["b"]] += row["n"]
+    assert found == expected
+
+
+def test_baskets_of_several_blocks_pair_every_two_items(spark):
+    rows = spark.range(600).select(F.lit("big").alias("basket"), F.format_string("%03d", "id").alias("item"))
+    pairs = baskets.pair_counts(baskets.filled_baskets(rows.union(rows), "basket", "item"))
+    assert pairs.where("a < b AND n_together = 1").distinct().count() == pairs.count() == 600 * 599 // 2
+
+
 def test_forecast_of_large_values(spark):
     series = spark.createDataFrame([([0, 10**7, 0, 10**7],), ([10**9, 10**9],)], "units array<bigint>")
     found = sorted((row.smoothing, round(row.forecast, 3)) for row in smoothed(series, "units").collect())
