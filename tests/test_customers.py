@@ -67,6 +67,16 @@ def test_tasks_count_pairs_of_many_baskets_at_a_time(monkeypatch):
     assert found == expected
 
 
+def test_tasks_pass_on_a_row_for_each_first_item():
+    rows = [[1, 2, 3], [2, 3], [1, 3], [2, 3, 4]]
+    batch = pa.RecordBatch.from_pydict({"items": pa.array(rows, pa.list_(pa.int32())),
+                                        "split": pa.array([0] * 4, pa.int64())})
+    found = [row for part in baskets._list_by_first(iter([batch])) for row in part.to_pylist()]
+    assert {row["a"]: {other["b"]: other["n"] for other in row["others"]} for row in found} == {
+        1: {2: 1, 3: 2}, 2: {3: 3, 4: 1}, 3: {4: 1}}
+    assert len(found) == 3
+
+
 def test_baskets_of_several_blocks_pair_every_two_items(spark):
     rows = spark.range(600).select(F.lit("big").alias("basket"), F.format_string("%03d", "id").alias("item"))
     pairs = baskets.pair_counts(baskets.filled_baskets(rows.union(rows), "basket", "item"))
