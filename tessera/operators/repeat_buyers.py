@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.columns import col
+from tessera.session import scratch_path
 
 HABITS = ["visits", "recent_visits", "latest_visits", "silence", "rhythm", "age"]
 
@@ -64,6 +65,10 @@ def repeat_buyers(sales: DataFrame, customer: str, invoice: str, time: str, cuto
         judged = vectors.transform(buys_between(habits(visits, cutoff, horizon), visits, cutoff, cutoff + horizon))
         if 0 < came_back < total:
             model = LogisticRegression(featuresCol="habits", regParam=1.0 / total).fit(known)
+            # A model read again has no training summary, which can't be sent to tasks once a write was observed.
+            path = scratch_path(sales.sparkSession, "repeat-buyers")
+            model.save(path)
+            model = LogisticRegressionModel.load(path)
             judged = model.transform(judged).withColumn("probability", vector_to_array("probability")[1])
         else:
             judged = judged.withColumn("probability", F.lit((came_back + 1) / (total + 2)))
